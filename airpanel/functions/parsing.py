@@ -57,4 +57,4 @@ def nan_to_null(c: Column) -> Column:
 def numeric_text(text: Column) -> Column:
     """Text to double: surrounding spaces ignored; anything but a plain number is null."""
     t = F.trim(text)
-    return F.when(t.rlike(NUMBER_PATTERN), F.try_cast(t, "double"))
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))

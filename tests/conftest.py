@@ -53,8 +53,13 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 def _norm(pdf, cols):
     import pandas as pd
 
+    import datetime
+
     pdf = pdf[cols].copy()
     for c in cols:
+        first = pdf[c].dropna().iloc[0] if pdf[c].notna().any() else None
+        if isinstance(first, datetime.date) and not isinstance(first, datetime.datetime):
+            pdf[c] = pd.to_datetime(pdf[c])
         if pd.api.types.is_datetime64_any_dtype(pdf[c]):
             pdf[c] = pdf[c].astype("datetime64[us]")
     return pdf.sort_values(cols, na_position="first").reset_index(drop=True)
