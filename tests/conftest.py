@@ -58,7 +58,9 @@ def _norm(pdf, cols):
     pdf = pdf[cols].copy()
     for c in cols:
         first = pdf[c].dropna().iloc[0] if pdf[c].notna().any() else None
-        if isinstance(first, (list, tuple)) or hasattr(first, "tolist") and not isinstance(first, (str, float, int)):
+        import numpy as np
+
+        if isinstance(first, (list, tuple, np.ndarray)):
             pdf[c] = pdf[c].map(lambda a: None if a is None else tuple(round(float(x), 6) if x is not None else None for x in list(a)))
         if isinstance(first, datetime.date) and not isinstance(first, datetime.datetime):
             pdf[c] = pd.to_datetime(pdf[c])
