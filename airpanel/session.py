@@ -33,3 +33,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder for one run of a job below the checkpoint root."""
     return f"{checkpoint_root(spark)}/airpanel/{name}/{uuid.uuid4().hex}"
+
+
+def stable_dir(spark: SparkSession, name: str, key: str) -> str:
+    """A folder below the checkpoint root that is the same for the same ``name`` and ``key``.
+
+    Jobs whose outputs feed later queries (a saved model, its forecasts) write
+    versioned runs here, so a later query finds the latest complete run.
+    """
+    import hashlib
+
+    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/airpanel/{name}/{digest}"
