@@ -19,15 +19,21 @@ DATE_MINUTE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})$
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).cast("int")
+# Character positions (1-based start, length) of year, month, day, hour, minute and second in the
+# fixed-width layouts; the pattern check guarantees digits there, so substrings suffice.
+_POSITIONS = [(1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)]
+
+
+def _part(text: Column, idx: int) -> Column:
+    start, length = _POSITIONS[idx]
+    return F.substring(text, start, length).try_cast("int")
 
 
 def _from_parts(text: Column, pattern: str, n_parts: int) -> Column:
-    y, mo, d = (_part(text, pattern, i) for i in (1, 2, 3))
-    h = _part(text, pattern, 4) if n_parts >= 4 else F.lit(0)
-    mi = _part(text, pattern, 5) if n_parts >= 5 else F.lit(0)
-    s = _part(text, pattern, 6) if n_parts >= 6 else F.lit(0)
+    y, mo, d = (_part(text, i) for i in (0, 1, 2))
+    h = _part(text, 3) if n_parts >= 4 else F.lit(0)
+    mi = _part(text, 4) if n_parts >= 5 else F.lit(0)
+    s = _part(text, 5) if n_parts >= 6 else F.lit(0)
     # make_timestamp rolls a second of 60 into the next minute; the feeds do not.
     valid_sec = s < 60
     ts = F.try_make_timestamp_ntz(y, mo, d, h, mi, s.cast("decimal(8,6)"))

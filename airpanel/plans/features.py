@@ -70,7 +70,7 @@ def boosting_table(spark: SparkSession, root: str, block_rows: int = od.DEFAULT_
     r = _targets(spark, root)
     lagged = ft.global_lags(r, block_rows=block_rows)
     lagged = lagged.select(*KEYS, *MEASURES, *calendar_columns("timestamp"), *BOOSTING_LAG_COLS, od.POS)
-    return sp.split_with_fallback(lagged, "baseline")
+    return sp.split_with_fallback(lagged, "baseline", count_rows=r.select("timestamp"))
 
 
 def boosting_features(spark: SparkSession, root: str, block_rows: int = od.DEFAULT_BLOCK_ROWS) -> DataFrame:

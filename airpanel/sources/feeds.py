@@ -55,8 +55,7 @@ def type_feed(raw: DataFrame, feed: Feed) -> DataFrame:
     Exact repeats of a line are collapsed before typing, so equality is judged
     on the line as written.
     """
-    ts = feed.parse_time(F.col(feed.time_column))
-    lines = raw.where(ts.isNotNull()).dropDuplicates()
+    lines = raw.dropDuplicates()
     cols = [
         feed.parse_time(F.col(feed.time_column)).alias("timestamp"),
         F.lit(feed.name).alias("source"),
@@ -65,7 +64,7 @@ def type_feed(raw: DataFrame, feed: Feed) -> DataFrame:
         *[nan_to_null(F.col(m)).alias(m) for m in MEASURES],
         F.col("aqi_bucket").cast("string").alias("aqi_bucket"),
     ]
-    return lines.select(*cols)
+    return lines.select(*cols).where(F.col("timestamp").isNotNull())
 
 
 def clean_feeds(frames: dict[str, DataFrame]) -> DataFrame:
