@@ -1,0 +1,4 @@
+-- Readings with co in µg/m³ and times in UTC; with the default zone (UTC) the wall clock is unchanged.
+SELECT timestamp, timestamp AS timestamp_utc, source, stationid, city, pm2_5, pm10, no, no2, nox, nh3,
+       co * 1000.0 AS co, so2, o3, benzene, toluene, xylene, aqi, aqi_bucket
+FROM readings
