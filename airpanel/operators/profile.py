@@ -263,3 +263,8 @@ def matched_station_count(df: DataFrame, stations: DataFrame) -> DataFrame:
     return ids.join(stations.select("stationid", "stationname"), "stationid").agg(
         F.count_distinct("stationname").alias("matched_stations")
     )
+
+
+def top_k(df: DataFrame, order, k: int = 5) -> DataFrame:
+    """The first ``k`` rows under ``order`` (a per-task top-k, then one small merge)."""
+    return df.orderBy(*order).limit(k)

@@ -43,5 +43,8 @@ def stable_dir(spark: SparkSession, name: str, key: str) -> str:
     """
     import hashlib
 
-    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
+    from airpanel import __version__
+
+    # the package version is part of the key, so output of an older release is never resumed
+    digest = hashlib.sha1(f"{__version__}:{key}".encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/airpanel/{name}/{digest}"

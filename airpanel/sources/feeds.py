@@ -98,3 +98,13 @@ def rejected_feed_rows(frames: dict[str, DataFrame]) -> DataFrame:
         )
         out = bad if out is None else out.unionByName(bad)
     return out
+
+
+def read_readings(spark: SparkSession, path: str) -> DataFrame:
+    """A stored readings table with ``timestamp`` as ``timestamp_ntz``; raises when the path is missing."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        raise FileNotFoundError(path)
+    df = spark.read.parquet(path)
+    return df.withColumn("timestamp", F.col("timestamp").cast("timestamp_ntz"))
