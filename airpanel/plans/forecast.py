@@ -78,7 +78,7 @@ def forecast_job(spark: SparkSession, root: str, out: str, encoder: int = ENCODE
     train = samples.repartition(max(spark.sparkContext.defaultParallelism, 1), "group_id", "origin_idx").persist()
     spec = par.NetSpec(d=encoder, hidden=hidden, k=horizon * len(QUANTILES), dropout=dropout, lr=lr,
                        batch_size=batch_size, loss="pinball", quantiles=QUANTILES, residual_input=encoder - 1,
-                       seed=seed, zero_output=True)
+                       seed=seed, zero_output=True, gated=True)
     try:
         params = par.fit_epochs(train, spec, epochs)
     finally:
