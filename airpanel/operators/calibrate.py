@@ -31,7 +31,10 @@ def fill_labels(df: DataFrame, cols=("stationid", "city"), label: str = UNKNOWN)
 
 
 def with_date(df: DataFrame, ts: str = "timestamp") -> DataFrame:
-    return df.withColumn("date", F.to_date(F.col(ts)))
+    """``date`` of ``ts``, declared non-nullable (timestamps are never null in readings), so a join
+    of readings with their own aggregates infers no one-sided null filter and Spark reuses the
+    shared readings shuffle instead of computing it twice."""
+    return df.withColumn("date", F.coalesce(F.to_date(F.col(ts)), F.lit("1970-01-01").cast("date")))
 
 
 def city_daily_median(readings: DataFrame, value: str = VALUE, approximate: bool = False,

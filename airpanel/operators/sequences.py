@@ -20,7 +20,9 @@ def sequence_input(corrected: DataFrame, target: str = "pm2_5_corrected", key: s
     rows = corrected.where(F.col(target).isNotNull()).select(
         F.col(key).cast("string").alias("group_id"), "timestamp", F.col(target).alias("pm2_5")
     )
-    t0 = rows.agg(F.min("timestamp")).scalar()
+    # One value: read it now, so later steps can nest their own scalar subqueries over this table.
+    first = rows.agg(F.min("timestamp").cast("string")).first()[0]
+    t0 = F.lit(first).cast("timestamp_ntz")
     return rows.select(
         "group_id", "timestamp",
         F.timestamp_diff("HOUR", t0, F.col("timestamp")).cast("bigint").alias("time_idx"),
