@@ -108,13 +108,18 @@ def key_counts(df: DataFrame, key: str) -> DataFrame:
 
 
 def busiest(df: DataFrame, key: str) -> DataFrame:
-    """One row: the non-null ``key`` with the most rows (ties: smallest key)."""
-    return key_counts(df, key).limit(1).select(key)
+    """One row: the non-null ``key`` with the most rows (ties: smallest key).
+
+    Null keys are ranked last instead of filtered out, so no filter is pushed into
+    this branch and it shares the input's shuffle with the query that uses it.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    return counts.orderBy(F.col(key).isNull(), F.col("rows").desc(), F.col(key)).limit(1).select(key)
 
 
 def keep_busiest(df: DataFrame, key: str) -> DataFrame:
-    """All rows of the busiest ``key``, found by a scalar subquery."""
-    return df.where(F.col(key) == busiest(df, key).scalar())
+    """All rows of the busiest ``key``: a semi join with the one-row key table (broadcast)."""
+    return df.join(F.broadcast(busiest(df, key)), key, "left_semi").select(*df.columns)
 
 
 def timeline(df: DataFrame, ts: str = "timestamp") -> DataFrame:
@@ -200,19 +205,26 @@ def weekly_station_vs_network(df: DataFrame, station: DataFrame, value: str = "p
     """Weekly mean of one station beside the weekly exact median of all readings.
 
     ``station`` is a one-row table holding the station id (for example the
-    busiest); it enters the plan as a scalar subquery.
+    busiest). It is joined to the readings, so the readings feed both the
+    station table and the weekly aggregate from one shared shuffle.
     """
-    sid = station.select("stationid").scalar()
+    from pyspark.sql import Window
+
+    sid = F.broadcast(station.select(F.col("stationid").alias("_sid")))
     d = df.select(week_end("timestamp").alias("week_end"), "stationid", value)
+    d = d.join(sid, d["stationid"] == sid["_sid"], "left")
     v = F.col(value)
     wk = d.groupBy("week_end").agg(
-        F.avg(F.when(F.col("stationid") == sid, v)).alias("station_mean"),
+        F.avg(F.when(F.col("_sid").isNotNull(), v)).alias("station_mean"),
         F.median(v).alias("network_median"),
+        F.max("_sid").alias("_sid"),
     )
     rng = d.agg(F.min("week_end").alias("lo"), F.max("week_end").alias("hi"))
     spine = rng.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("week_end"))
+    # one row per week of the covered span: a window over this small table spreads the station id
+    everywhere = Window.partitionBy()
     return spine.join(wk, "week_end", "left").select(
-        "week_end", sid.alias("stationid"), "station_mean", "network_median"
+        "week_end", F.max("_sid").over(everywhere).alias("stationid"), "station_mean", "network_median"
     )
 
 
