@@ -15,13 +15,19 @@ from pyspark.sql import functions as F
 SERIES = ["group_id", "timestamp", "time_idx", "day_of_week", "hour", "pm2_5"]
 
 
-def sequence_input(corrected: DataFrame, target: str = "pm2_5_corrected", key: str = "stationid") -> DataFrame:
-    """Series rows: corrected target, hour index from the first timestamp, calendar inputs."""
+def sequence_input(corrected: DataFrame, target: str = "pm2_5_corrected", key: str = "stationid",
+                   first_from: DataFrame | None = None) -> DataFrame:
+    """Series rows: corrected target, hour index from the first timestamp, calendar inputs.
+
+    ``first_from``, when given, is a cheaper table with the same timestamps of
+    non-null targets (for example the raw readings with a value), used only to
+    find the first timestamp.
+    """
     rows = corrected.where(F.col(target).isNotNull()).select(
         F.col(key).cast("string").alias("group_id"), "timestamp", F.col(target).alias("pm2_5")
     )
     # One value: read it now, so later steps can nest their own scalar subqueries over this table.
-    first = rows.agg(F.min("timestamp").cast("string")).first()[0]
+    first = (rows if first_from is None else first_from).agg(F.min("timestamp").cast("string")).first()[0]
     t0 = F.lit(first).cast("timestamp_ntz")
     return rows.select(
         "group_id", "timestamp",

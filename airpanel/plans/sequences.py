@@ -13,8 +13,10 @@ ENCODER, HORIZON, PERIODS = 168, 24, 30
 
 def sequence_input(spark: SparkSession, root: str) -> DataFrame:
     """Corrected PM2.5 per station with an hour index and calendar inputs."""
-    corrected, _ = calibrate(clean_readings(spark, root))
-    return sq.sequence_input(corrected)
+    r = clean_readings(spark, root)
+    corrected, _ = calibrate(r)
+    # the corrected value is null exactly where the reading is, so the first time comes from the readings
+    return sq.sequence_input(corrected, first_from=r.where(r["pm2_5"].isNotNull()).select("timestamp"))
 
 
 def keep_long_series(spark: SparkSession, root: str) -> DataFrame:
