@@ -37,3 +37,13 @@ def test_register_scan_reads_only_the_needed_columns(spark, small_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     schemas = [ln for ln in plan.splitlines() if "stations.parquet" in ln]
     assert schemas and all("state:" not in ln and "status:" not in ln for ln in schemas)
+
+
+@pytest.mark.parametrize("query", [calibration.station_bias, calibration.city_residuals,
+                                   profiling.weekly_station_vs_network])
+def test_readings_shuffle_is_shared_between_branches(spark, small_dir, query):
+    df = query(spark, small_dir)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in plan
+    assert plan.count("ReusedExchange") >= 4
