@@ -40,10 +40,22 @@ def live_corrected_uploads(spark: SparkSession, root: str, out: str | None = Non
     return spark.read.parquet(f"{base}/live").select(*supl.LIVE_COLUMNS)
 
 
+ALERT_COLUMNS = ["device_id", "hour_start", "readings", "mean_pm2_5", "alert"]
+
+
 def upload_hourly_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Hourly mean corrected PM2.5 per device with a lateness limit and an alert flag."""
+    """Hourly mean corrected PM2.5 per device with a lateness limit and an alert flag.
+
+    The stream emits each hour once the watermark has passed it. When the
+    stored input is exhausted, the hours still open are completed from the live
+    table with the same lateness rule, so the result covers the whole stream;
+    they are returned, not written, so a later restart still emits them once.
+    """
     base = out or stable_dir(spark, "upload_hourly_alerts", root)
     live = stable_dir(spark, "live_corrected_uploads", root)
     live_corrected_uploads(spark, root, live)
     _await(*supl.start_hourly_alerts(spark, f"{live}/live", f"{base}/alerts", f"{base}/_checkpoint"))
-    return spark.read.parquet(f"{base}/alerts").select("device_id", "hour_start", "readings", "mean_pm2_5", "alert")
+    emitted = spark.read.parquet(f"{base}/alerts").select(*ALERT_COLUMNS)
+    closing, _ = supl.hourly_batch(spark.read.parquet(f"{live}/live"))
+    still_open = closing.join(emitted.select("device_id", "hour_start"), ["device_id", "hour_start"], "left_anti")
+    return emitted.unionByName(still_open.select(*ALERT_COLUMNS))

@@ -62,6 +62,11 @@ def start_live_corrections(spark: SparkSession, src: str, offsets: DataFrame, ou
             .option("checkpointLocation", f"{checkpoint}/live").trigger(**trig).start(out))
 
 
+def _above(col: str, threshold: float):
+    """Mean above the threshold, judged at 1e-9 so summation order cannot flip a mean that equals it."""
+    return F.round(F.col(col), 9) > F.lit(threshold)
+
+
 def hourly(rows: DataFrame, lateness_hours: int = 2, threshold: float = 60.0) -> tuple[DataFrame, DataFrame]:
     """(hourly alert rows, rows dropped for lateness) from live corrected rows.
 
@@ -82,12 +87,25 @@ def hourly(rows: DataFrame, lateness_hours: int = 2, threshold: float = 60.0) ->
         .withWatermark("_event", f"{1 + lateness_hours} hours")
         .groupBy("device_id", "_event", "hour_start")
         .agg(F.count(F.lit(1)).alias("readings"), F.avg("pm2_5_corrected").alias("mean_pm2_5"))
-        .withColumn("alert", F.col("mean_pm2_5") > F.lit(threshold))
+        .withColumn("alert", _above("mean_pm2_5", threshold))
         .drop("_event")
     )
     return agg, late
 
 
+def hourly_batch(rows: DataFrame, lateness_hours: int = 2, threshold: float = 60.0) -> tuple[DataFrame, DataFrame]:
+    """The rule of ``hourly`` applied to a bounded table: (hourly rows, rows dropped for lateness)."""
+    h = rows.withColumn("hour_start", hour_start("measured_at"))
+    deadline = F.col("hour_start") + F.expr(f"INTERVAL {1 + lateness_hours} HOURS")
+    agg = (
+        h.where((F.col("uploaded_at") <= deadline) & F.col("pm2_5_corrected").isNotNull())
+        .groupBy("device_id", "hour_start")
+        .agg(F.count(F.lit(1)).alias("readings"), F.avg("pm2_5_corrected").alias("mean_pm2_5"))
+        .withColumn("alert", _above("mean_pm2_5", threshold))
+    )
+    return agg, h.where(F.col("uploaded_at") > deadline)
+
+
 def start_hourly_alerts(spark: SparkSession, live_out: str, out: str, checkpoint: str, lateness_hours: int = 2,
                         threshold: float = 60.0, available_now: bool = True):
     from airpanel.streaming import stream_source

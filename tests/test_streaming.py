@@ -38,8 +38,10 @@ def test_hourly_alerts_match_batch_rule(spark, small_dir):
                  & F.col("pm2_5_corrected").isNotNull())
     want = ok.groupBy("device_id", "hour_start").agg(
         F.count(F.lit(1)).alias("readings"), F.avg("pm2_5_corrected").alias("mean_pm2_5"))
-    # the stream emits an hour once the watermark passes it; the last hours stay open
-    assert got.count() <= want.count()
-    joined = got.join(want, ["device_id", "hour_start"])
+    # whole-stream result: every hour of the batch rule, with the same values
+    assert got.count() == want.count() == got.select("device_id", "hour_start").distinct().count()
+    joined = got.join(want.withColumnRenamed("readings", "n2").withColumnRenamed("mean_pm2_5", "m2"),
+                      ["device_id", "hour_start"])
     assert joined.count() == got.count()
-    assert joined.where(F.col("alert") != (got["mean_pm2_5"] > 60.0)).count() == 0
+    assert joined.where((F.col("readings") != F.col("n2")) | (F.abs(F.col("mean_pm2_5") - F.col("m2")) > 1e-9)).count() == 0
+    assert joined.where(F.col("alert") != (F.round("mean_pm2_5", 9) > 60.0)).count() == 0
