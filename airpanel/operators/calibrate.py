@@ -38,8 +38,12 @@ def with_date(df: DataFrame, ts: str = "timestamp") -> DataFrame:
 
 
 def city_daily_median(readings: DataFrame, value: str = VALUE, approximate: bool = False,
-                      accuracy: int = 10000) -> DataFrame:
-    """Median ``value`` and row count per (city, date); labels already filled."""
+                      accuracy: int = 1000) -> DataFrame:
+    """Median ``value`` and row count per (city, date); labels already filled.
+
+    The approximate form keeps a quantile sketch per group whose rank error is at
+    most n / ``accuracy`` and whose size does not grow with the group.
+    """
     v = F.col(value)
     med = F.percentile_approx(v, 0.5, accuracy) if approximate else F.median(v)
     return (
