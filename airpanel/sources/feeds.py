@@ -49,6 +49,18 @@ def read_feeds(spark: SparkSession, root: str, names=None) -> dict[str, DataFram
     return {n: read_table(spark, root, n) for n in names}
 
 
+def typed_columns(feed: Feed, timestamp: Column) -> list[Column]:
+    """The readings columns of one feed's raw lines, given its parsed time."""
+    return [
+        timestamp.alias("timestamp"),
+        F.lit(feed.name).alias("source"),
+        (F.col("stationid") if feed.has_station else F.lit(None).cast("string")).alias("stationid"),
+        (F.col("city") if feed.has_city else F.lit(None).cast("string")).alias("city"),
+        *[nan_to_null(F.col(m)).alias(m) for m in MEASURES],
+        F.col("aqi_bucket").cast("string").alias("aqi_bucket"),
+    ]
+
+
 def type_feed(raw: DataFrame, feed: Feed) -> DataFrame:
     """Raw lines of one feed as typed readings; lines with an invalid time are dropped.
 
@@ -56,18 +68,11 @@ def type_feed(raw: DataFrame, feed: Feed) -> DataFrame:
     on the line as written.
     """
     lines = raw.dropDuplicates()
-    cols = [
-        feed.parse_time(F.col(feed.time_column)).alias("_ts"),
-        F.lit(feed.name).alias("source"),
-        (F.col("stationid") if feed.has_station else F.lit(None).cast("string")).alias("stationid"),
-        (F.col("city") if feed.has_city else F.lit(None).cast("string")).alias("city"),
-        *[nan_to_null(F.col(m)).alias(m) for m in MEASURES],
-        F.col("aqi_bucket").cast("string").alias("aqi_bucket"),
-    ]
+    typed = lines.select(*typed_columns(feed, feed.parse_time(F.col(feed.time_column))))
+    typed = typed.withColumnRenamed("timestamp", "_ts").where(F.col("_ts").isNotNull())
     # Rows without a valid time are dropped; the kept column is then declared non-nullable (the
     # literal is never used), so joins on it or on its date infer no extra null filters and both
     # sides of a self-join keep identical plans that Spark can share.
-    typed = lines.select(*cols).where(F.col("_ts").isNotNull())
     never = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return typed.select(F.coalesce(F.col("_ts"), never).alias("timestamp"), *[c for c in typed.columns if c != "_ts"])
 

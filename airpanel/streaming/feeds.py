@@ -1,9 +1,9 @@
 """Restartable, exactly-once ingestion of a feed read as a stream of lines.
 
-Lines are typed as in the batch readings table. Repeats are removed with
-``dropDuplicatesWithinWatermark``-free state: ``dropDuplicates`` over every
-column of the line keeps one state entry per distinct line, so a repeat is
-dropped however late it arrives. The sink is a Parquet table (append), whose
+Lines are typed as in the batch readings table. ``dropDuplicates`` over every
+column of the line, without a watermark, keeps one state entry per distinct
+line, so a repeat is dropped however late it arrives; lines with an invalid
+time are filtered first and never enter the state. The sink is a Parquet table (append), whose
 commit log and the query checkpoint together make a restart neither lose nor
 repeat lines. Rejected lines are counted per source in a second stream.
 """
@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airpanel.schema import READING_COLUMNS
-from airpanel.sources.feeds import FEED_BY_NAME
+from airpanel.sources.feeds import FEED_BY_NAME, typed_columns
 
 
 def typed_stream(lines: DataFrame, feed_name: str) -> DataFrame:
@@ -22,14 +21,7 @@ def typed_stream(lines: DataFrame, feed_name: str) -> DataFrame:
     feed = FEED_BY_NAME[feed_name]
     ts = feed.parse_time(F.col(feed.time_column))
     distinct_lines = lines.where(ts.isNotNull()).dropDuplicates()
-    return distinct_lines.select(
-        feed.parse_time(F.col(feed.time_column)).alias("timestamp"),
-        F.lit(feed.name).alias("source"),
-        (F.col("stationid") if feed.has_station else F.lit(None).cast("string")).alias("stationid"),
-        (F.col("city") if feed.has_city else F.lit(None).cast("string")).alias("city"),
-        *[F.nanvl(F.col(m).cast("double"), F.lit(None).cast("double")).alias(m) for m in READING_COLUMNS[4:-1]],
-        F.col("aqi_bucket").cast("string"),
-    )
+    return distinct_lines.select(*typed_columns(feed, feed.parse_time(F.col(feed.time_column))))
 
 
 def rejected_lines(lines: DataFrame, feed_name: str) -> DataFrame:
