@@ -45,11 +45,10 @@ def _block_pair_stats(min_days: int):
             r = np.clip((n * sxy - sx * sy) / np.sqrt(vx * vy), -1.0, 1.0)
         ii, jj = np.nonzero(ok)
         la, rb = np.array(left, dtype=object)[ii], np.array(right, dtype=object)[jj]
-        keep = la != rb
+        # within one block each unordered pair is kept once and mirrored, so r(a, b) = r(b, a) exactly
+        keep = (la < rb) if bi == bj else (la != rb)
         la, rb, rv, nv = la[keep], rb[keep], r[ii, jj][keep], n[ii, jj][keep].astype("int64")
         fwd = pd.DataFrame({"stationid": la, "neighbour": rb, "r": rv, "days": nv})
-        if bi == bj:
-            return fwd
         back = pd.DataFrame({"stationid": rb, "neighbour": la, "r": rv, "days": nv})
         return pd.concat([fwd, back], ignore_index=True)
 

@@ -77,3 +77,15 @@ def test_global_lags_match_brute_force(spark, rows, block_rows):
     want = pdf.sort_values(key + ["pm2_5_lag_1", "pm2_5_lag_3", "pm2_5_lag_24"], na_position="first").reset_index(drop=True)
     for c in ("pm2_5_lag_1", "pm2_5_lag_3", "pm2_5_lag_24"):
         assert np.allclose(got[c].astype(float), want[c].astype(float), equal_nan=True), c
+
+
+def test_correlation_graph_is_symmetric(spark):
+    from airpanel.operators import graph, profile
+
+    root = os.path.join(data_root(), "sf0.01")
+    daily = profile.daily_means_by_station(clean_readings(spark, root))
+    for block in (2, 256):
+        pairs = graph.correlation_pairs(daily, block_size=block).toPandas()
+        m = pairs.merge(pairs, left_on=["stationid", "neighbour"], right_on=["neighbour", "stationid"])
+        assert len(m) == len(pairs) and (m["r_x"] == m["r_y"]).all() and (m["days_x"] == m["days_y"]).all()
+        assert pairs["days"].min() >= 30
