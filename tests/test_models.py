@@ -39,3 +39,59 @@ def test_mlp_sweep_table_and_refit(spark, small_dir):
 
 def test_trial_sampling_is_seeded():
     assert models.sample_trials(5, 1) == models.sample_trials(5, 1)
+
+
+def test_network_save_and_load_preserve_predictions(spark):
+    import numpy as np
+
+    from airpanel.models import network as nn
+    from airpanel.models import parallel as par
+
+    spec = par.NetSpec(d=3, hidden=8, seed=3)
+    params = nn.init(3, 8, 1, 3)
+    out = job_dir(spark, "test_net_save")
+    par.save_params(spark, params, spec, ["a", "b", "c"], out)
+    p2, s2, feats = par.load_params(spark, out)
+    x = np.random.default_rng(0).normal(size=(5, 3))
+    assert feats == ["a", "b", "c"] and s2 == spec
+    assert np.array_equal(par.predict_array(params, x, spec), par.predict_array(p2, x, s2))
+
+
+def test_network_gradients_match_finite_differences():
+    import numpy as np
+
+    from airpanel.models import network as nn
+
+    rng = np.random.default_rng(1)
+    p = nn.init(4, 5, 2, 2)
+    x, y = rng.normal(size=(6, 4)), rng.normal(size=(6, 2))
+
+    def loss(params):
+        out, _ = nn.forward(params, x)
+        return float(((out - y) ** 2).sum() / 2)
+
+    out, cache = nn.forward(p, x)
+    g = nn.backward(p, cache, out - y)
+    for k in nn.PARAMS:
+        idx = np.unravel_index(0, p[k].shape)
+        q = {kk: v.copy() for kk, v in p.items()}
+        q[k][idx] += 1e-6
+        assert abs((loss(q) - loss(p)) / 1e-6 - g[k][idx]) < 1e-3
+
+
+def test_quantile_forecaster_laws(spark, small_dir):
+    from airpanel.plans import forecast
+
+    out = job_dir(spark, "test_forecast")
+    forecast.forecast_job(spark, small_dir, out, epochs=1)
+    fc = forecast.quantile_forecast(spark, small_dir, out).toPandas()
+    assert len(fc) > 0 and set(fc["quantile"]) == set(forecast.QUANTILES)
+    for _, g in fc.groupby(["group_id", "horizon"]):
+        v = g.sort_values("quantile")["value"].to_numpy()
+        assert (v[1:] >= v[:-1]).all()
+    cov = forecast.forecast_interval_coverage(spark, small_dir, out).first()
+    assert 0 <= cov["coverage_80"] <= cov["coverage_96"] <= 1 and cov["crps"] >= 0
+    pts = forecast.forecast_point_metrics(spark, small_dir, out).first()
+    assert pts["samples"] == fc["group_id"].nunique() * 24 and pts["rmse"] >= pts["mae"]
+    losses = forecast.forecast_pinball_loss(spark, small_dir, out).collect()
+    assert len(losses) == 7 and all(r["loss"] >= 0 for r in losses)
