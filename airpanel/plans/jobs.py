@@ -41,7 +41,9 @@ def prepare_job(spark: SparkSession, frames: dict, out: str) -> dict:
     if unknown:
         raise ValueError(f"no layout known for feed(s): {', '.join(unknown)}")
     combined = clean_feeds(feeds).dropDuplicates(["timestamp", "source"]).select(*READING_COLUMNS)
-    runs = {"combined": sinks.write_table(combined, f"{out}/combined", partition_by=["source"])}
+    # partitioned by source and year, so later reads of one feed or period prune whole folders
+    combined = combined.withColumn("year", F.year("timestamp"))
+    runs = {"combined": sinks.write_table(combined, f"{out}/combined", partition_by=["source", "year"])}
     written = sinks.read_table(spark, f"{out}/combined").select(*READING_COLUMNS)
     runs["summary"] = sinks.write_report(profile.summary_stats(written), f"{out}/summary_stats")
     runs["timeline"] = sinks.write_report(profile.timeline(written), f"{out}/timeline")
@@ -63,7 +65,8 @@ def calibrate_job(spark: SparkSession, readings: DataFrame, out: str) -> dict:
     corrected, bias = calibrate(readings)
     return {
         "bias": sinks.write_report(bias, f"{out}/station_bias"),
-        "corrected": sinks.write_table(corrected, f"{out}/corrected"),
+        "corrected": sinks.write_table(corrected.withColumn("year", F.year("timestamp")), f"{out}/corrected",
+                                       partition_by=["source", "year"]),
     }
 
 
