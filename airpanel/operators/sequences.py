@@ -101,6 +101,7 @@ def encode_covariates(filled: DataFrame, cutoff) -> DataFrame:
     """Series code by sorted training ids; z-scores of time_idx, weekday and hour on training rows."""
     train = filled.where(F.col("time_idx") <= cutoff)
     ids = train.select("group_id").distinct()
+    # one row per series: numbering them in one partition is bounded by the series count
     codes = ids.select("group_id", (F.row_number().over(Window.orderBy("group_id")) - 1).cast("int").alias("group_code"))
     mom = train.agg(*[e for c in ("time_idx", "day_of_week", "hour")
                       for e in (F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}"))])
