@@ -113,29 +113,40 @@ def encode_covariates(filled: DataFrame, cutoff) -> DataFrame:
     return out.select("group_id", "time_idx", "group_code", *cols)
 
 
-def sliding_samples(filled: DataFrame, cutoff, encoder=(24, 168), horizon=(1, 24), stride: int = 1) -> DataFrame:
-    """Every origin with ≥ encoder[0] rows ending at it and ≥ horizon[0] rows after it, in training rows."""
+def sliding_samples(filled: DataFrame, cutoff, encoder=(24, 168), horizon=(1, 24), stride: int = 1,
+                    with_mask: bool = False) -> DataFrame:
+    """Every origin with ≥ encoder[0] rows ending at it and ≥ horizon[0] rows after it, in training rows.
+
+    ``with_mask`` adds ``encoder_mask``: 1.0 where an encoder step was gap-filled.
+    """
     lo_e, hi_e = encoder
     lo_h, hi_h = horizon
     train = filled.where(F.col("time_idx") <= cutoff)
     w = Window.partitionBy("group_id").orderBy("time_idx")
     enc = F.collect_list("pm2_5").over(w.rowsBetween(-(hi_e - 1), 0))
     tgt = F.collect_list("pm2_5").over(w.rowsBetween(1, hi_h))
+    extra = [F.collect_list(F.col("imputed").cast("double")).over(w.rowsBetween(-(hi_e - 1), 0)).alias("encoder_mask")] \
+        if with_mask else []
     s = train.select("group_id", F.col("time_idx").alias("origin_idx"), enc.alias("encoder"), tgt.alias("target"),
-                     F.row_number().over(w).alias("_rn"))
+                     F.row_number().over(w).alias("_rn"), *extra)
     s = s.withColumns({"encoder_length": F.size("encoder").cast("int"), "prediction_length": F.size("target").cast("int")})
     s = s.where((F.col("encoder_length") >= lo_e) & (F.col("prediction_length") >= lo_h))
     if stride > 1:
         s = s.where((F.col("_rn") - lo_e) % stride == 0)
-    return s.select("group_id", "origin_idx", "encoder_length", "prediction_length", "encoder", "target")
+    return s.select("group_id", "origin_idx", "encoder_length", "prediction_length", "encoder", "target",
+                    *(["encoder_mask"] if with_mask else []))
 
 
-def last_window(filled: DataFrame, encoder: int = 168, horizon: int = 24) -> DataFrame:
-    """Per series: its last ``horizon`` values as target and up to ``encoder`` values before them."""
+def last_window(filled: DataFrame, encoder: int = 168, horizon: int = 24, with_mask: bool = False) -> DataFrame:
+    """Per series: its last ``horizon`` values as target and up to ``encoder`` values before them.
+
+    ``with_mask`` adds ``encoder_mask``: 1.0 where an encoder step was gap-filled.
+    """
     last = filled.groupBy("group_id").agg(F.max("time_idx").alias("_m"))
     tail = filled.join(last, "group_id").where(F.col("time_idx") > F.col("_m") - (encoder + horizon))
     agg = tail.groupBy("group_id").agg(
-        F.array_sort(F.collect_list(F.struct("time_idx", "pm2_5"))).alias("_pts"), F.max("_m").alias("_m")
+        F.array_sort(F.collect_list(F.struct("time_idx", "pm2_5", F.col("imputed").cast("double").alias("imp")))).alias("_pts"),
+        F.max("_m").alias("_m")
     )
     pts_enc = F.filter("_pts", lambda p: p["time_idx"] <= F.col("_m") - horizon)
     pts_tgt = F.filter("_pts", lambda p: p["time_idx"] > F.col("_m") - horizon)
@@ -145,4 +156,5 @@ def last_window(filled: DataFrame, encoder: int = 168, horizon: int = 24) -> Dat
         F.size(pts_enc).cast("int").alias("encoder_length"),
         F.transform(pts_enc, lambda p: p["pm2_5"]).alias("encoder"),
         F.transform(pts_tgt, lambda p: p["pm2_5"]).alias("target"),
+        *([F.transform(pts_enc, lambda p: p["imp"]).alias("encoder_mask")] if with_mask else []),
     )

@@ -29,10 +29,13 @@ FORECAST_SCHEMA = "group_id string, origin_idx bigint, horizon int, quantile dou
 
 
 def _scaled(df: DataFrame, enc: str, encoder: int) -> DataFrame:
+    """x = scaled encoder left-padded to ``encoder`` steps, then its gap-filled flags (padding counts as filled)."""
     e = F.col(enc)
     pad = F.array_repeat(F.element_at(e, 1), F.lit(encoder) - F.size(e))
     full = F.concat(pad, e)
-    return df.withColumn("x", F.transform(full, lambda v: (v - F.col("centre")) / F.col("scale")))
+    scaled = F.transform(full, lambda v: (v - F.col("centre")) / F.col("scale"))
+    mask = F.concat(F.array_repeat(F.lit(1.0), F.lit(encoder) - F.size(e)), F.col("encoder_mask"))
+    return df.withColumn("x", F.concat(scaled, mask))
 
 
 def _predict_fn(bc, spec, quantiles, horizon):
@@ -67,7 +70,7 @@ def forecast_job(spark: SparkSession, root: str, out: str, encoder: int = ENCODE
     cutoff = sq.holdout_value(kept, horizon, periods)
     scalers = sq.normalize_by_series(filled, cutoff).select("group_id", "centre", "scale").distinct()
 
-    samples = sq.sliding_samples(filled, cutoff, (24, encoder), (1, horizon)).join(scalers, "group_id")
+    samples = sq.sliding_samples(filled, cutoff, (24, encoder), (1, horizon), with_mask=True).join(scalers, "group_id")
     samples = _scaled(samples, "encoder", encoder)
     tgt = F.transform("target", lambda v: (v - F.col("centre")) / F.col("scale"))
     pad = F.array_repeat(F.lit(0.0), F.lit(horizon) - F.size("target"))
@@ -76,7 +79,7 @@ def forecast_job(spark: SparkSession, root: str, out: str, encoder: int = ENCODE
         F.concat(F.array_repeat(F.lit(1.0), F.size("target")), pad).alias("ymask"),
     )
     train = samples.repartition(max(spark.sparkContext.defaultParallelism, 1), "group_id", "origin_idx").persist()
-    spec = par.NetSpec(d=encoder, hidden=hidden, k=horizon * len(QUANTILES), dropout=dropout, lr=lr,
+    spec = par.NetSpec(d=2 * encoder, hidden=hidden, k=horizon * len(QUANTILES), dropout=dropout, lr=lr,
                        batch_size=batch_size, loss="pinball", quantiles=QUANTILES, residual_input=encoder - 1,
                        seed=seed, zero_output=True, gated=True)
     try:
@@ -84,7 +87,7 @@ def forecast_job(spark: SparkSession, root: str, out: str, encoder: int = ENCODE
     finally:
         train.unpersist()
 
-    windows = sq.last_window(filled, encoder, horizon).join(scalers, "group_id")
+    windows = sq.last_window(filled, encoder, horizon, with_mask=True).join(scalers, "group_id")
     windows = _scaled(windows, "encoder", encoder).select("group_id", "origin_idx", "x", "centre", "scale")
     bc = spark.sparkContext.broadcast(pickle.dumps(params))
     fc = windows.mapInPandas(_predict_fn(bc, spec, QUANTILES, horizon), FORECAST_SCHEMA)
