@@ -62,7 +62,12 @@ def _predict_fn(bc, spec, quantiles, horizon):
 
 def forecast_job(spark: SparkSession, root: str, out: str, encoder: int = ENCODER, horizon: int = HORIZON,
                  periods: int = PERIODS, epochs: int = 5, hidden: int = 32, dropout: float = 0.1,
-                 lr: float = 1e-3, batch_size: int = 128, seed: int = 11) -> dict:
+                 lr: float = 1e-3, batch_size: int = 128, seed: int = 11, train_partitions: int | None = None) -> dict:
+    """Train the forecaster and write forecasts, targets, model, scalers and metrics below ``out``.
+
+    ``train_partitions`` sets how many shards train in parallel each epoch (default: one per core);
+    fewer shards give more optimiser steps per epoch under model averaging but less parallelism.
+    """
     kept = sq.keep_long_series(sequence_input(spark, root), encoder, horizon)
     if kept.select("group_id").distinct().count() == 0:
         raise ValueError("no series is long enough for the forecaster")
@@ -78,7 +83,7 @@ def forecast_job(spark: SparkSession, root: str, out: str, encoder: int = ENCODE
         "group_id", "origin_idx", "x", F.concat(tgt, pad).alias("y"),
         F.concat(F.array_repeat(F.lit(1.0), F.size("target")), pad).alias("ymask"),
     )
-    train = samples.repartition(max(spark.sparkContext.defaultParallelism, 1), "group_id", "origin_idx").persist()
+    train = samples.repartition(train_partitions or max(spark.sparkContext.defaultParallelism, 1), "group_id", "origin_idx").persist()
     spec = par.NetSpec(d=2 * encoder, hidden=hidden, k=horizon * len(QUANTILES), dropout=dropout, lr=lr,
                        batch_size=batch_size, loss="pinball", quantiles=QUANTILES, residual_input=encoder - 1,
                        seed=seed, zero_output=True, gated=True)
