@@ -19,7 +19,7 @@ from airpanel.llm.blocks import NO_KEY, Corpus, Mentions, combined
 from airpanel.llm.shared import text_bytes
 
 #: Word classes; class 0 is the end of a text. A power of two, since a word's key ends with its class.
-CLASSES = 1024
+CLASSES = 256
 _CHUNK_BYTES, _BATCH_TOKENS = 1 << 17, 500_000
 
 

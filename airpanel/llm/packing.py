@@ -10,6 +10,7 @@ import re
 import zlib
 from array import array
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -23,33 +24,37 @@ from airpanel.session import ensure_checkpoint_dir
 class WordIds:
     """Token ids of texts, as little-endian unsigned 32-bit numbers, with those of words met before looked up.
 
-    Made for tokenizers that ignore case, drop white space and tell letters from marks, so that each word is
-    encoded by itself and each run of plain letters goes to the tokenizer's model as it is.
+    Made for byte-level tokenizers that ignore case, drop white space and tell letters from marks, so that each
+    word is encoded by itself and each run of lower-case letters goes to the tokenizer's model as it is.
     """
 
-    _LETTERS_THEN_MARKS = re.compile(rb"([a-z]+)([!-&(-/:-@\[-`{-~]*)")
+    _LETTERS_THEN_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
 
-    def __init__(self, path: str, most: int = 600_000):
+    def __init__(self, path: str, most: int = 1_500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most, self.known = Tokenizer.from_file(path), most, {b"": b""}
         self.model = self.tokenizer.model
+        shown = {*range(33, 127), *range(161, 173), *range(174, 256)}  # bytes that stand for themselves; the others follow 255
+        self.letters = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in shown)}
 
     def _learn(self, words: list[bytes]) -> None:
         """Adds the ids of new words to those known."""
         split, whole = [], set()
         for word in words:
-            if found := self._LETTERS_THEN_MARKS.fullmatch(word):
-                split.append((word, *found.groups()))
-                if found[2] not in self.known:
-                    whole.add(found[2])
+            found = self._LETTERS_THEN_MARKS.fullmatch(word.decode("utf-8", "replace"))
+            if found and ((letters := found[1]).isascii() or letters.isalpha() and letters.lower() == letters and is_normalized("NFC", letters)):
+                marks = found[2].encode()
+                split.append((word, letters.encode().decode("latin-1").translate(self.letters), marks))
+                if marks not in self.known:
+                    whole.add(marks)
             else:
                 whole.add(word)
         whole = list(whole)
         for word, found in zip(whole, self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in whole], add_special_tokens=False)):
             self.known[word] = array("I", found.ids).tobytes()
         for word, letters, marks in split:
-            self.known[word] = array("I", [t.id for t in self.model.tokenize(letters.decode())]).tobytes() + self.known[marks]
+            self.known[word] = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes() + self.known[marks]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         words = [t.lower().split() for t in texts]
