@@ -43,7 +43,7 @@ def _compare(size: int, threshold: float):
             np.fill_diagonal(near, False)
         i, j = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
         near = near[np.ix_(i, j)]
-        rows, columns = _roots(near)
+        rows, columns = _roots(near | np.eye(len(i), dtype=bool) if same else near)  # a row is also its own column
         node = a["node"].to_numpy()[i]
         out = pd.DataFrame({"node": node, "root": node[rows], "links": near @ b["copies"].to_numpy()[j]})
         if same:
@@ -82,7 +82,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, key: str = "vec_id"
 
     Vectors of length 1 belong to the nearest of some pivots. A vector also visits the cells of those pivots that are
     farther by at most twice the search radius, since only they can hold neighbours; of two cells one visits the other. Each
-    cell is dealt into blocks of about ``cell_rows`` members, and each block meets its cell's guests in a stream.
+    cell is dealt into blocks of about ``cell_rows`` members, and each block meets in a stream the guests of its cell and
+    the members of the earlier blocks.
     Equal vectors are compared once. Vectors that are missing or zero, or hold missing or non-finite numbers, link with
     nothing, and neither do rows without a key. Keys are integers.
     """
@@ -108,10 +109,10 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, key: str = "vec_id"
 
     placed = distinct.select("node", "copies", "vector", F.posexplode(visits("vector")).alias("order", "cell")).withColumn("guest", F.col("order") > 0)
     dealt = F.broadcast(placed.where("not guest").groupBy("cell").agg(F.ceil(F.count("*") / cell_rows).cast("int").alias("blocks")))  # at most most_cells
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    own = F.array(F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    own = F.when(F.col("guest"), 0).otherwise(F.pmod(F.xxhash64("node"), F.col("blocks"))).cast("int")
     met = (
-        placed.join(dealt, "cell").select("cell", F.explode(F.when(F.col("guest"), every).otherwise(own)).alias("block"), "guest", "node", "copies", "vector")
+        placed.join(dealt, "cell").withColumn("own", own).withColumn("block", F.explode(F.sequence("own", F.col("blocks") - 1)))
+        .select("cell", "block", (F.col("guest") | (F.col("block") > F.col("own"))).alias("guest"), "node", "copies", "vector")
         .repartition(shuffle_width(vectors), "cell", "block").sortWithinPartitions("cell", "block", "guest")
     )
     links = met.mapInPandas(_compare(size or 1, threshold), _LINKS).where("links > 0").checkpoint()
