@@ -15,9 +15,8 @@ value across the table, positional splits) instead use:
 3. ``carry_forward``: the value a block inherits from the blocks before it,
    computed on the small per-block table.
 
-The range partitioning uses an explicit partition count, which adaptive query
-execution leaves as it is, so partition ids are stable between the count and
-the numbering of the same shuffle output.
+The ordered table is checkpointed before it is counted and numbered. Both steps so
+see the same partitions: a second range shuffle would sample its own bounds.
 """
 
 from __future__ import annotations
@@ -25,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airpanel.session import ensure_checkpoint_dir
+
 POS = "_gidx"
 BLOCK = "_blk"
 HALO = "_halo"
@@ -45,7 +46,8 @@ def global_index(df: DataFrame, order, num_partitions: int | None = None) -> Dat
     spark = df.sparkSession
     n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     cols = _sort_cols([c for c in order if not isinstance(c, str) or c in df.columns])
-    ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    ensure_checkpoint_dir(spark)
+    ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).checkpoint()
     mid = F.monotonically_increasing_id()
     x = ranged.withColumn("_mid", mid).withColumns({
         "_part": F.shiftright(F.col("_mid"), _LOCAL_BITS),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airpanel.schema import MEASURES, TEXT_COLUMNS
@@ -280,3 +280,19 @@ def matched_station_count(df: DataFrame, stations: DataFrame) -> DataFrame:
 def top_k(df: DataFrame, order, k: int = 5) -> DataFrame:
     """The first ``k`` rows under ``order`` (a per-task top-k, then one small merge)."""
     return df.orderBy(*order).limit(k)
+
+
+def exceedance_days(daily: DataFrame, limit: float, value: str = "pm2_5_mean") -> DataFrame:
+    """Per station and month: days with a mean, days whose mean is above ``limit``, and the longest run of
+    consecutive such dates. Runs are cut at the month's end; a day without a mean ends one."""
+    keys = ["stationid", "month"]
+    days = daily.where(F.col(value).isNotNull()).select(
+        "stationid", F.trunc("date", "month").alias("month"), F.to_date("date").alias("date"), (F.round(value, 6) > limit).alias("above"))
+    # the date less its rank is the same for consecutive dates
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("date"))
+    runs = days.where("above").withColumn("run", F.date_sub("date", rank)).groupBy(*keys, "run").agg(F.count("*").alias("days"))
+    longest = runs.groupBy(F.col("stationid").alias("_station"), F.col("month").alias("_month")).agg(F.max("days").alias("longest_run"))
+    counts = days.groupBy(*keys).agg(F.count("*").alias("measured_days"), F.count_if("above").alias("exceedance_days"))
+    same = F.col("stationid").eqNullSafe(F.col("_station")) & (F.col("month") == F.col("_month"))
+    return counts.join(longest, same, "left").select(
+        *keys, "measured_days", "exceedance_days", F.coalesce("longest_run", F.lit(0).cast("long")).alias("longest_run"))

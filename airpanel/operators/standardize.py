@@ -26,9 +26,7 @@ def to_utc(df: DataFrame, zones: DataFrame | None = None, default_zone: str = "U
         zone = F.coalesce(F.col("_zone"), F.lit(default_zone))
     else:
         zone = F.lit(default_zone)
-    utc = F.to_utc_timestamp(F.col(ts).cast("timestamp"), zone)
-    # to_utc_timestamp works on session-zone instants; render it back as a zone-less wall clock
-    out = df.withColumn("timestamp_utc", F.to_timestamp_ntz(F.date_format(utc, "yyyy-MM-dd HH:mm:ss")))
+    out = df.withColumn("timestamp_utc", F.convert_timezone(zone, F.lit("UTC"), F.col(ts)))
     return out.drop("_zone") if zones is not None else out
 
 

@@ -21,7 +21,7 @@ from airpanel.models import parallel as par
 from airpanel.operators import sequences as sq
 from airpanel.operators.metrics import pinball, regression_columns
 from airpanel.plans.sequences import ENCODER, HORIZON, PERIODS, sequence_input
-from airpanel.session import stable_dir
+from airpanel.session import input_version, stable_dir
 from airpanel.sources import sinks
 
 QUANTILES = (0.02, 0.1, 0.25, 0.5, 0.75, 0.9, 0.98)
@@ -111,7 +111,7 @@ def forecast_job(spark: SparkSession, root: str, out: str, encoder: int = ENCODE
 
 
 def _out(spark, root, out):
-    out = out or stable_dir(spark, "quantile_forecast", root)
+    out = out or stable_dir(spark, "quantile_forecast", input_version(spark, root))
     try:
         sinks.latest_run(spark, f"{out}/forecasts")
         sinks.latest_run(spark, f"{out}/targets")

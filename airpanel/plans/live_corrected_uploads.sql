@@ -2,7 +2,7 @@
 WITH t AS (SELECT entry_id, device_id, stationid, uploaded_at,
     CASE WHEN regexp_matches(date || ' ' || time, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$')
          THEN try_strptime(date || ' ' || time, '%Y-%m-%d %H:%M') END AS measured_at,
-    CASE WHEN regexp_matches(trim(pm2_5), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN CAST(trim(pm2_5) AS DOUBLE) END AS v
+    CASE WHEN regexp_matches(trim(pm2_5), '^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$') THEN CAST(trim(pm2_5) AS DOUBLE) END AS v
   FROM sensor_uploads),
 f AS (SELECT DISTINCT ON (entry_id) * FROM t ORDER BY entry_id, uploaded_at),
 d AS (SELECT device_id, stationid, date_trunc('hour', measured_at) AS hour, avg(v) AS dv FROM f

@@ -102,3 +102,8 @@ def split_by_date(spark: SparkSession, root: str) -> DataFrame:
     """Each reading labelled train, valid or test by the calendar cut-offs."""
     r = clean_readings(spark, root).select("timestamp", "source", "stationid", "city", "pm2_5")
     return _split_by_date(r)
+
+
+def exceedance_days(spark: SparkSession, root: str, limit: float = 60.0) -> DataFrame:
+    """Measured days, days above the 24-hour limit and their longest run, per station and month."""
+    return profile.exceedance_days(daily_means_by_station(spark, root), limit)

@@ -2,8 +2,8 @@
 WITH t AS (SELECT entry_id, stationid, uploaded_at,
     CASE WHEN regexp_matches(date || ' ' || time, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$')
          THEN try_strptime(date || ' ' || time, '%Y-%m-%d %H:%M') END AS measured_at,
-    CASE WHEN regexp_matches(trim(temperature), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN CAST(trim(temperature) AS DOUBLE) END AS temperature,
-    CASE WHEN regexp_matches(trim(humidity), '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN CAST(trim(humidity) AS DOUBLE) END AS humidity
+    CASE WHEN regexp_matches(trim(temperature), '^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$') THEN CAST(trim(temperature) AS DOUBLE) END AS temperature,
+    CASE WHEN regexp_matches(trim(humidity), '^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$') THEN CAST(trim(humidity) AS DOUBLE) END AS humidity
   FROM sensor_uploads),
 f AS (SELECT DISTINCT ON (entry_id) * FROM t ORDER BY entry_id, uploaded_at),
 w AS (SELECT trim(s.city) AS c, date_trunc('hour', f.measured_at) AS hour, avg(temperature) AS temperature,

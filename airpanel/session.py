@@ -35,6 +35,18 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/airpanel/{name}/{uuid.uuid4().hex}"
 
 
+def input_version(spark: SparkSession, folder: str) -> str:
+    """A text that changes with the name, size or time of any file below ``folder``, so that what was
+    derived from earlier data is not taken for the current result."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        file = files.next()
+        found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return "\n".join([folder, *sorted(found)])
+
+
 def stable_dir(spark: SparkSession, name: str, key: str) -> str:
     """A folder below the checkpoint root that is the same for the same ``name`` and ``key``.
 

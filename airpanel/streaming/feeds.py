@@ -33,16 +33,19 @@ def rejected_lines(lines: DataFrame, feed_name: str) -> DataFrame:
 
 
 def start_feed_ingest(spark: SparkSession, src: str, feed_name: str, out: str, checkpoint: str,
-                      max_files_per_trigger: int = 1, available_now: bool = True):
+                      max_files_per_trigger: int | None = None, available_now: bool = True):
     """Append typed, distinct lines of the Parquet feed at ``src`` to the table ``out``.
 
+    A micro-batch takes all new files, or ``max_files_per_trigger`` of them.
+
     Rejected lines go to ``out + "_rejected"``; their count per source is a
     group-by over that table. Both sinks are exactly-once file sinks with their
     own checkpoints. Returns the two streaming queries.
     """
     from airpanel.streaming import stream_source
 
-    lines = stream_source(spark, src, maxFilesPerTrigger=max_files_per_trigger)
+    limit = {} if max_files_per_trigger is None else {"maxFilesPerTrigger": max_files_per_trigger}
+    lines = stream_source(spark, src, **limit)
     trig = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     q1 = (typed_stream(lines, feed_name).writeStream.format("parquet").outputMode("append")
           .option("checkpointLocation", f"{checkpoint}/readings").trigger(**trig).start(out))

@@ -63,7 +63,8 @@ def start_live_corrections(spark: SparkSession, src: str, offsets: DataFrame, ou
 
 
 def _above(col: str, threshold: float):
-    """Mean above the threshold, judged at 1e-9 so summation order cannot flip a mean that equals it."""
+    """Whether a mean is above the threshold. Readings are decimal fractions, so a mean that equals the threshold
+    may come out a little above it, depending on the order of the sum; the ninth decimal is beyond that."""
     return F.round(F.col(col), 9) > F.lit(threshold)
 
 
