@@ -129,13 +129,12 @@ def remove_earlier_passages(documents: DataFrame, length: int = 100, key: str =
     def cut(rows: pd.DataFrame, found: list[np.ndarray]) -> pd.DataFrame:
         block = Block(rows, length)
         gone, starts = block.follow(found), block.starts
-        removed = np.concatenate(([0], np.cumsum(gone)))[starts]
-        spans = np.concatenate(([0], np.cumsum(np.diff(gone.view(np.int8), prepend=0) > 0)))[starts]
+        begins = gone & ~np.concatenate(([False], gone[:-1]))
         left, sizes = block.data[~gone].tobytes(), np.diff(starts) - 1
-        n_removed = np.diff(removed)
+        n_removed, spans = (np.add.reduceat(x, starts[:-1], dtype=np.int64) for x in (gone, begins))
         ends = np.cumsum(sizes + 1 - n_removed)  # with the line feed after each text
         kept = [left[b - n - 1 + r : b - 1] for b, n, r in zip(ends.tolist(), sizes.tolist(), n_removed.tolist())]
-        return pd.DataFrame({"key": rows["key"], "n_bytes": sizes, "n_removed": n_removed, "n_spans": np.diff(spans), "kept": kept}).join(rows[carried])
+        return pd.DataFrame({"key": rows["key"], "n_bytes": sizes, "n_removed": n_removed, "n_spans": spans, "kept": kept}).join(rows[carried])
 
     out = corpus.map(cut, "key long, n_bytes long, n_removed long, n_spans long, kept binary" + corpus.carried_types)
     return corpus.restored(out, key)

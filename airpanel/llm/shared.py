@@ -42,9 +42,9 @@ def numbered(df: DataFrame, group: str, order: list[str], name: str) -> DataFram
 
 def nearest_root(linked: np.ndarray) -> np.ndarray:
     """For a symmetric matrix of links, the first member of each row's connected group."""
-    root = np.arange(len(linked))
+    root, none = np.arange(len(linked), dtype=np.int32), np.int32(len(linked))
     while True:
-        best = np.minimum(root, np.where(linked, root[None, :], len(linked)).min(axis=1, initial=len(linked)))
+        best = np.minimum(root, np.where(linked, root[None, :], none).min(axis=1, initial=none))
         best = best[best]
         if np.array_equal(best, root):
             return root

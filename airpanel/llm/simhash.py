@@ -13,7 +13,7 @@ from airpanel.llm.shared import connected, nearest_root, paired_blocks, text_byt
 from airpanel.session import ensure_checkpoint_dir
 
 _SEED = 42
-_BLOCK_ROWS = 2048
+_BLOCK_ROWS = 1024
 
 
 def _majority_bits(hashes: np.ndarray) -> np.uint64:

@@ -65,8 +65,10 @@ def repeated_windows(codes: np.ndarray, first: np.ndarray, lengths: list[int], a
 
 def covered(starts: np.ndarray, length: int | np.ndarray, total: int) -> np.ndarray:
     """Which of ``total`` symbols lie in a stretch of the given length from one of the starts."""
-    edges = np.bincount(starts, minlength=total + 1) - np.bincount(starts + length, minlength=total + 1)
-    return np.cumsum(edges[:total]) > 0
+    depth = np.zeros(total + 1, np.int32)
+    np.add.at(depth, starts, 1)
+    np.subtract.at(depth, starts + length, 1)
+    return np.cumsum(depth, out=depth)[:total] > 0
 
 
 def remove_repeated_passages(documents: DataFrame, length: int = 35, key: str = "doc_id", text: str = "text") -> DataFrame:
