@@ -54,7 +54,7 @@ class Corpus:
     under the names in ``carried``, which cannot clash; long integers among them travel as text.
     """
 
-    def __init__(self, documents: DataFrame, key: str, text: str, carry: Sequence[str] = (), block_bytes: int = 8 << 20):
+    def __init__(self, documents: DataFrame, key: str, text: str, carry: Sequence[str] = (), block_bytes: int = 4 << 20):
         self.spark = documents.sparkSession
         ensure_checkpoint_dir(self.spark)
         self.kept = [(c, dict(documents.dtypes)[c]) for c in carry]

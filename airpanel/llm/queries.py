@@ -18,6 +18,8 @@ URL_RULES = [
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder. Its rows may hold long texts, so the session hands Python fewer of them at a time."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
