@@ -16,6 +16,8 @@ from airpanel.llm.shared import text_bytes
 _SPACE, _WORD, _MARK = 0, 1, 2
 _KIND = np.array([_SPACE if c in b" \t\n\v\f\r" else _WORD if c >= 128 or chr(c).isalnum() else _MARK for c in range(256)], np.int8)
 _REPEATED = np.uint64(0xA5A5A5A5A5A5A5A5)
+#: Bytes of text whose features are found at a time; working memory is about fifty times as much.
+_CHUNK_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,7 @@ def features(texts: list[bytes], bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _in_batches(texts: list[bytes], bits: int):
-    for part in rolling.in_chunks(np.array([len(t) for t in texts]), 4 << 20):
+    for part in rolling.in_chunks(np.array([len(t) for t in texts]), _CHUNK_BYTES):
         yield part, *features(texts[part], bits)
 
 

@@ -71,7 +71,8 @@ def _links_within(radius: int):
             out = []
             for node, code in zip(frame["nodes"], frame["codes"]):
                 node, code = np.asarray(node), np.asarray(code, np.int64).view(np.uint64)
-                root = nearest_root(np.bitwise_count(code[:, None] ^ code[None, :]) <= radius)
+                strips = np.split(code, range(256, len(code), 256))
+                root = nearest_root(np.concatenate([np.bitwise_count(s[:, None] ^ code) <= radius for s in strips]))
                 far = root != np.arange(len(root))
                 out.append(np.stack([node[far], node[root[far]]]))
             a, b = np.concatenate(out, axis=1) if out else ([], [])
