@@ -110,9 +110,10 @@ class Block:
 
 
 def remove_earlier_passages(documents: DataFrame, length: int = 100, key: str = "doc_id", text: str = "text",
-                            carry: Sequence[str] = ()) -> DataFrame:
+                            carry: Sequence[str] = (), as_text: bool = False) -> DataFrame:
     """One row per document: its key, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes left;
-    and the columns named in ``carry``.
+    and the columns named in ``carry``. With ``as_text``, ``kept`` is a string, and of a character cut in two
+    nothing stays in it.
 
     Every byte in a string of ``length`` bytes that also starts earlier is removed: in a document with a smaller
     key, or earlier in the same one. Strings are compared by 64-bit hashes, on the input. Missing and empty texts
@@ -134,7 +135,9 @@ def remove_earlier_passages(documents: DataFrame, length: int = 100, key: str =
         n_removed, spans = (np.add.reduceat(x, starts[:-1], dtype=np.int64) for x in (gone, begins))
         ends = np.cumsum(sizes + 1 - n_removed)  # with the line feed after each text
         kept = [left[b - n - 1 + r : b - 1] for b, n, r in zip(ends.tolist(), sizes.tolist(), n_removed.tolist())]
+        if as_text:
+            kept = [k.decode("utf-8", "ignore") for k in kept]
         return pd.DataFrame({"key": rows["key"], "n_bytes": sizes, "n_removed": n_removed, "n_spans": spans, "kept": kept}).join(rows[carried])
 
-    out = corpus.map(cut, "key long, n_bytes long, n_removed long, n_spans long, kept binary" + corpus.carried_types)
+    out = corpus.map(cut, "key long, n_bytes long, n_removed long, n_spans long, kept " + ("string" if as_text else "binary") + corpus.carried_types)
     return corpus.restored(out, key)

@@ -69,6 +69,8 @@ def test_earlier_passages(docs, texts, empty):
         want.append((i, len(b), len(gone), sum(j - 1 not in gone for j in gone), bytes(x for j, x in enumerate(b) if j not in gone), "en"))
     got = passages.remove_earlier_passages(docs, carry=["lang"])
     assert sorted((*r[:4], bytes(r[4]), r[5]) for r in got.collect()) == sorted(want)
+    strings = passages.remove_earlier_passages(docs, as_text=True).select("doc_id", "kept")
+    assert sorted(map(tuple, strings.collect())) == sorted((w[0], w[4].decode("utf-8", "ignore")) for w in want)
     assert passages.remove_earlier_passages(empty).count() == 0
 
 
