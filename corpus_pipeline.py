@@ -35,13 +35,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def cut_earlier_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages of 100 bytes that occurred earlier. Of a character cut in two, nothing stays."""
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    cut = passages.remove_earlier_passages(docs, length=100, carry=others)
-
-    @F.pandas_udf("string")
-    def whole_characters(kept):
-        return kept.map(lambda b: b.decode("utf-8", "ignore"))
-
-    texts = cut.withColumn("text", whole_characters("kept"))
+    texts = passages.remove_earlier_passages(docs, length=100, carry=others, as_text=True).withColumnRenamed("kept", "text")
     return texts.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
