@@ -70,9 +70,9 @@ class Corpus:
         self.answers = self.spark.createDataFrame([], "block int, level int, part int, found binary")
         self.kinds: list[str] = []
 
-    def map(self, work: Work, schema: str, every: int = 1) -> DataFrame:
-        """Runs ``work`` on each block, or one in ``every``: its rows in order of key and text, and the
-        answers to the keys that it named, by level."""
+    def map(self, work: Work, schema: str) -> DataFrame:
+        """Runs ``work`` on each block: its rows in order of key and text, and the answers to the keys that it
+        named, by level."""
         kinds = self.kinds
 
         def run(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
@@ -80,8 +80,7 @@ class Corpus:
             found = [np.frombuffer(levels.get(i, b""), kind) for i, kind in enumerate(kinds)]
             return work(rows.sort_values(["key", "text"], ignore_index=True), found)
 
-        chosen = F.col("block") % every == 0
-        return self.table.where(chosen).groupBy("block").cogroup(self.answers.where(chosen).groupBy("block")).applyInPandas(run, schema)
+        return self.table.groupBy("block").cogroup(self.answers.groupBy("block")).applyInPandas(run, schema)
 
     def ask(self, name: Callable[[pd.DataFrame, list[np.ndarray]], Mentions], combine: np.ufunc,
             answer: Callable[[np.ndarray, np.ndarray], np.ndarray], kind: str = "u1",

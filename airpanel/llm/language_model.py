@@ -7,10 +7,12 @@ corpus is counted.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,10 +54,10 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(keys), np.concatenate(first)
 
 
-def _batches(first: np.ndarray, chosen: np.ndarray):
-    """The chosen texts, longest first, in batches of bounded size: their numbers and lengths."""
+def _batches(first: np.ndarray):
+    """All texts, longest first, in batches of bounded size: their numbers and lengths."""
     sizes = np.diff(first)
-    order = chosen[np.argsort(-sizes[chosen], kind="stable")]
+    order = np.argsort(-sizes, kind="stable")
     for part in rolling.in_chunks(sizes[order], _BATCH_TOKENS):
         yield order[part], sizes[order[part]]
 
@@ -63,7 +65,7 @@ def _batches(first: np.ndarray, chosen: np.ndarray):
 def likelihoods(kinds: np.ndarray, first: np.ndarray, model: Model) -> np.ndarray:
     """The natural log-probability of each text's classes, by the scaled forward recursion."""
     out = np.zeros(len(first) - 1)
-    for texts, sizes in _batches(first, np.arange(len(out))):
+    for texts, sizes in _batches(first):
         at, state = first[texts], np.tile(model.first, (len(texts), 1))
         live = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left")
         for step, n in enumerate(live):
@@ -74,33 +76,32 @@ def likelihoods(kinds: np.ndarray, first: np.ndarray, model: Model) -> np.ndarra
     return out
 
 
-def expected_counts(kinds: np.ndarray, first: np.ndarray, chosen: np.ndarray, model: Model) -> Model:
-    """How often each state begins a text, follows another and emits each class in the chosen texts, in expectation."""
+def expected_counts(kinds: np.ndarray, first: np.ndarray, model: Model) -> Model:
+    """How often each state begins a text, follows another and emits each class in the texts, in expectation."""
     begins, follows, emits = (np.zeros_like(x) for x in model)
-    for texts, sizes in _batches(first, chosen):
-        at, ahead, scales = first[texts], [], []
+    onward, table = np.ascontiguousarray(model.next.T), np.ascontiguousarray(model.emits.T)
+    for texts, sizes in _batches(first):
         live = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left")
-        state = np.tile(model.first, (len(texts), 1))
-        for step, n in enumerate(live):
-            state = (state[:n] @ model.next if step else state) * model.emits[kinds[at[:n] + step]]
-            scales.append(state.sum(axis=1, keepdims=True))
-            state = state / scales[-1]
-            ahead.append(state)
-        behind, seen, weight = np.ones((0, len(model.first))), [], []
-        for step in range(len(live) - 1, -1, -1):
-            n, more = live[step], len(behind)
-            here = np.ones((n, len(model.first)))
-            if more:
-                after = behind * model.emits[kinds[at[:more] + step + 1]] / scales[step + 1]
-                follows += model.next * (ahead[step][:more].T @ after)
-                here[:more] = after @ model.next.T
-            behind = here
-            weight.append(ahead[step] * behind)
-            seen.append(kinds[at[:n] + step])
-        begins += weight[-1].sum(axis=0)
-        seen, weight = np.concatenate(seen), np.concatenate(weight)
-        for state in range(len(begins)):
-            emits[:, state] += np.bincount(seen, weight[:, state], minlength=len(emits))
+        cuts = np.concatenate(([0], np.cumsum(live)))  # the first tokens of all texts come first, then the second ones
+        seen = np.concatenate([kinds[first[texts[:n]] + step] for step, n in enumerate(live)])
+        emitted = table[:, seen]
+        ahead, behind, scales = np.empty_like(emitted), np.ones_like(emitted), np.empty(len(seen))
+        state = np.repeat(model.first[:, None], len(texts), axis=1)
+        for step, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+            state = (onward @ state[:, : b - a] if step else state) * emitted[:, a:b]
+            scales[a:b] = state.sum(axis=0)
+            state /= scales[a:b]
+            ahead[:, a:b] = state
+        emitted /= scales
+        for a, b, c in zip(cuts[-3::-1], cuts[-2:0:-1], cuts[:1:-1]):
+            emitted[:, b:c] *= behind[:, b:c]
+            behind[:, a : a + c - b] = model.next @ emitted[:, b:c]
+        before = np.arange(len(texts), len(seen)) - np.repeat(live[:-1], live[1:])
+        follows += model.next * (ahead[:, before] @ emitted[:, len(texts):].T)
+        ahead *= behind
+        begins += ahead[:, : len(texts)].sum(axis=1)
+        for state, weight in enumerate(ahead):
+            emits[:, state] += np.bincount(seen, weight, minlength=len(emits))
     return Model(begins, follows, emits)
 
 
@@ -117,15 +118,15 @@ def reestimated(counts: Model) -> Model:
     return Model(begins / begins.sum(), follows / follows.sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
 
 
-def score_texts(documents: DataFrame, learn: Column, states: int = 6, rehearsals: int = 8, rehearse_on: int = 16,
-                key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(documents: DataFrame, learn: Column, states: int = 6, rounds: int = 9, key: str = "doc_id",
+                text: str = "text") -> DataFrame:
     """One row per document: its key, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, and the
     log10 probabilities ``base_score``, by single token counts, and ``score``, by the hidden Markov model.
 
     ``learn`` says of a key, as column ``key``, whether the model learns from its text. Every such text is counted, and
-    the last Baum-Welch round runs over all of them; ``rehearsals`` rounds before it run over one block of texts in
-    ``rehearse_on``, a fixed share. Words are split at ASCII white space. Unseen words share one count in their
-    class. Missing texts are empty and have the end token alone. With nothing to learn from, all tokens are unseen.
+    each of the Baum-Welch ``rounds`` runs over all of them. Words are split at ASCII white space. Unseen words share
+    one count in their class. Missing texts are empty and have the end token alone. With nothing to learn from, all
+    tokens are unseen.
     """
     learned = documents.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"), F.col(text).alias("text"))
     marked = learned.withColumn("text", F.concat(F.when(F.coalesce(learn, F.lit(False)), "1").otherwise("0"), F.coalesce("text", F.lit(""))))
@@ -135,6 +136,14 @@ def score_texts(documents: DataFrame, learn: Column, states: int = 6, rehearsals
         marked = text_bytes(rows["text"])
         return *tokens([t[1:] for t in marked]), np.array([t[:1] == b"1" for t in marked])
 
+    def classes(rows: pd.DataFrame, found: list[np.ndarray]) -> pd.DataFrame:
+        keys, first, train = read(rows)
+        sizes = np.diff(first)
+        kinds = (keys % np.uint64(CLASSES)).astype(np.uint16)[np.repeat(train, sizes)]
+        return pd.DataFrame({"kinds": [kinds.tobytes()], "sizes": [sizes[train].tobytes()]})
+
+    learned_classes = corpus.map(classes, "kinds binary, sizes binary").persist(StorageLevel.DISK_ONLY)
+
     def named(rows: pd.DataFrame, found: list[np.ndarray]) -> Mentions:
         keys, first, train = read(rows)
         return combined(keys, np.repeat(train, np.diff(first)).astype(np.int64), np.add)[0]
@@ -151,14 +160,15 @@ def score_texts(documents: DataFrame, learn: Column, states: int = 6, rehearsals
     model = start_model(states)
     shapes = [x.shape for x in model]
     cuts = np.cumsum([x.size for x in model])[:-1]
-    for every in [rehearse_on] * rehearsals + [1]:
-        def expect(rows: pd.DataFrame, found: list[np.ndarray], model=model) -> pd.DataFrame:
-            keys, first, train = read(rows)
-            kinds = (keys % np.uint64(CLASSES)).astype(np.int64)
-            return pd.DataFrame({"counts": [np.concatenate([x.ravel() for x in expected_counts(kinds, first, np.flatnonzero(train), model)])]})
+    for _ in range(rounds):
+        def expect(batches: Iterator[pd.DataFrame], model=model) -> Iterator[pd.DataFrame]:
+            for rows in batches:  # several blocks at a time, as a step costs little more for many texts than for few
+                kinds, sizes = (np.frombuffer(b"".join(rows[c]), kind) for c, kind in (("kinds", np.uint16), ("sizes", np.int64)))
+                counts = expected_counts(kinds, np.concatenate(([0], np.cumsum(sizes))), model)
+                yield pd.DataFrame({"counts": [np.concatenate([x.ravel() for x in counts])]})
 
         total = np.zeros(sum(x.size for x in model))
-        summed = corpus.map(expect, "counts array<double>", every).select(F.posexplode("counts")).groupBy("pos").agg(F.sum("col").alias("total"))
+        summed = learned_classes.mapInPandas(expect, "counts array<double>").select(F.posexplode("counts")).groupBy("pos").agg(F.sum("col").alias("total"))
         for row in summed.collect():  # as many rows as the model has numbers
             total[row["pos"]] = row["total"]
         model = reestimated(Model(*(x.reshape(s) for x, s in zip(np.split(total, cuts), shapes))))

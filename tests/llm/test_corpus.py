@@ -198,6 +198,44 @@ def test_language_model(docs, texts, empty):
     assert language_model.score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_language_model_learns_from_all_texts_in_every_round(spark):
+    """Few words, but so long that the texts fill several blocks."""
+    draw = random.Random(4)
+    texts = [" ".join(draw.choice("abcdef"[i % 3 :]) * 50_000 + draw.choice("xyz") for _ in range(20)) for i in range(14)]
+    df = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    keys, first = language_model.tokens([t.encode() for t in texts])
+    kinds, model = (keys % np.uint64(language_model.CLASSES)).astype(np.int64), language_model.start_model(2)
+    for _ in range(3):
+        model = language_model.reestimated(language_model.expected_counts(kinds, first, model))
+    counts, words = np.bincount(kinds), np.bincount((np.unique(keys) % np.uint64(language_model.CLASSES)).astype(np.int64))
+    seen = Counter(keys.tolist())
+    each = np.log10([seen[k] + 1 for k in keys.tolist()]) - np.log10(counts + words + 1)[kinds]
+    want = language_model.likelihoods(kinds, first, model) / np.log(10) + np.add.reduceat(each, first[:-1])
+    got = language_model.score_texts(df, F.lit(True), states=2, rounds=3).orderBy("doc_id").collect()
+    assert [r.score for r in got] == pytest.approx(want.tolist())
+
+
+def test_expected_counts_sum_over_all_state_paths():
+    model = language_model.reestimated(language_model.Model(*(np.random.default_rng(i).random(s) for i, s in enumerate([2, (2, 2), (5, 2)]))))
+    texts = [[3, 1, 0], [4, 0], [2, 2, 1, 0], [0]]
+    want = [np.zeros_like(x) for x in model]
+    for text in texts:
+        paths = {}
+        for path in np.ndindex(*[2] * len(text)):
+            p = model.first[path[0]] * np.prod([model.emits[k, s] for k, s in zip(text, path)])
+            paths[path] = p * np.prod([model.next[a, b] for a, b in zip(path, path[1:])])
+        for path, p in paths.items():
+            share = p / sum(paths.values())
+            want[0][path[0]] += share
+            for a, b in zip(path, path[1:]):
+                want[1][a, b] += share
+            for kind, state in zip(text, path):
+                want[2][kind, state] += share
+    got = language_model.expected_counts(np.concatenate(texts), np.cumsum([0, *map(len, texts)]), model)
+    for a, b in zip(got, want, strict=True):
+        assert a == pytest.approx(b)
+
+
 def test_forward_recursion_sums_over_all_state_paths():
     model = language_model.reestimated(language_model.Model(*(np.random.default_rng(i).random(s) for i, s in enumerate([2, (2, 2), (256, 2)]))))
     kinds = np.array([3, 9, 0, 4, 0])
