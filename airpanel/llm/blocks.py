@@ -43,6 +43,15 @@ def combined(keys: np.ndarray, values: np.ndarray, combine: np.ufunc) -> tuple[M
     return Mentions(ordered[new], values), place
 
 
+def added(arrays: DataFrame) -> np.ndarray | float:
+    """The sum of a column of equally long arrays of doubles, held as binary; 0 if there are none.
+
+    Each task adds its own, then groups of tasks add theirs, so what is sent stays one row a task.
+    """
+    plus = lambda a, b: a + b
+    return arrays.rdd.map(lambda row: np.frombuffer(row[0])).treeAggregate(0.0, plus, plus)
+
+
 Work = Callable[[pd.DataFrame, list[np.ndarray]], pd.DataFrame]
 
 
@@ -84,11 +93,11 @@ class Corpus:
 
     def ask(self, name: Callable[[pd.DataFrame, list[np.ndarray]], Mentions], combine: np.ufunc,
             answer: Callable[[np.ndarray, np.ndarray], np.ndarray], kind: str = "u1",
-            summary: Callable[[Mentions], np.ndarray] | None = None) -> DataFrame | None:
+            summary: Callable[[Mentions], np.ndarray] | None = None) -> np.ndarray | float | None:
         """Combines the values of equal keys over all blocks and keeps ``answer(combined, own)`` for each block.
 
         ``summary`` turns the keys that meet in a task, with their combined values, into numbers; their sums
-        over all tasks are returned (``pos``, ``total``).
+        over all tasks are returned, or 0 without any key.
         """
         parts, level = self.parts, len(self.kinds)
 
@@ -108,16 +117,16 @@ class Corpus:
             out = pd.DataFrame({"block": rows["block"], "level": level, "part": rows["part"], "found": [a.tobytes() for a in answers]})
             out["summary"] = None
             if summary:
-                out.at[0, "summary"] = summary(total)
+                out.at[0, "summary"] = summary(total).astype(float).tobytes()
             return out
 
         asked = self.map(named, "block int, part int, keys binary, values binary")
         met_parts = asked.repartition(self.parts, "part").groupBy("part").applyInPandas(
-            met, "block int, level int, part int, found binary, summary array<double>").checkpoint()
+            met, "block int, level int, part int, found binary, summary binary").checkpoint()
         self.answers = self.answers.unionAll(met_parts.drop("summary"))
         self.kinds = [*self.kinds, kind]
         if summary:
-            return met_parts.select(F.posexplode("summary")).groupBy("pos").agg(F.sum("col").alias("total"))
+            return added(met_parts.select("summary").dropna())
         return None
 
     def restored(self, result: DataFrame, key: str) -> DataFrame:

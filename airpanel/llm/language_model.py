@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airpanel.llm import rolling
-from airpanel.llm.blocks import NO_KEY, Corpus, Mentions, combined
+from airpanel.llm.blocks import NO_KEY, Corpus, Mentions, added, combined
 from airpanel.llm.shared import text_bytes
 
 #: Word classes; class 0 is the end of a text. A power of two, since a word's key ends with its class.
-CLASSES = 256
+CLASSES = 1024
 _CHUNK_BYTES, _BATCH_TOKENS = 1 << 17, 500_000
 
 
@@ -152,9 +152,7 @@ def score_texts(documents: DataFrame, learn: Column, states: int = 6, rounds: in
         kind, known = (words.keys % np.uint64(CLASSES)).astype(np.int64), words.values > 0
         return np.concatenate([np.bincount(kind, words.values, CLASSES), np.bincount(kind, known, CLASSES)])
 
-    sums = np.zeros(2 * CLASSES)
-    for row in corpus.ask(named, np.add, lambda total, own: total, "i8", by_class).collect():  # two per class
-        sums[row["pos"]] = row["total"]
+    sums = np.zeros(2 * CLASSES) + corpus.ask(named, np.add, lambda total, own: total, "i8", by_class)
     counts, words = sums.reshape(2, CLASSES)
 
     model = start_model(states)
@@ -165,12 +163,9 @@ def score_texts(documents: DataFrame, learn: Column, states: int = 6, rounds: in
             for rows in batches:  # several blocks at a time, as a step costs little more for many texts than for few
                 kinds, sizes = (np.frombuffer(b"".join(rows[c]), kind) for c, kind in (("kinds", np.uint16), ("sizes", np.int64)))
                 counts = expected_counts(kinds, np.concatenate(([0], np.cumsum(sizes))), model)
-                yield pd.DataFrame({"counts": [np.concatenate([x.ravel() for x in counts])]})
+                yield pd.DataFrame({"counts": [np.concatenate([x.ravel() for x in counts]).tobytes()]})
 
-        total = np.zeros(sum(x.size for x in model))
-        summed = learned_classes.mapInPandas(expect, "counts array<double>").select(F.posexplode("counts")).groupBy("pos").agg(F.sum("col").alias("total"))
-        for row in summed.collect():  # as many rows as the model has numbers
-            total[row["pos"]] = row["total"]
+        total = np.zeros(sum(x.size for x in model)) + added(learned_classes.mapInPandas(expect, "counts binary"))
         model = reestimated(Model(*(x.reshape(s) for x, s in zip(np.split(total, cuts), shapes))))
 
     def score(rows: pd.DataFrame, found: list[np.ndarray]) -> pd.DataFrame:
@@ -178,11 +173,11 @@ def score_texts(documents: DataFrame, learn: Column, states: int = 6, rounds: in
         _, place = combined(keys, np.zeros(len(keys), np.int64), np.add)
         seen, kinds, sizes = found[0][place], (keys % np.uint64(CLASSES)).astype(np.int64), np.diff(first)
         each = np.log10(seen + 1)
-        added = lambda x: np.add.reduceat(x, first[:-1])
-        base = added(each) - sizes * np.log10(counts.sum() + words.sum() + 1)
+        by_text = lambda x: np.add.reduceat(x, first[:-1])
+        base = by_text(each) - sizes * np.log10(counts.sum() + words.sum() + 1)
         classes = likelihoods(kinds, first, model) / np.log(10)
-        return pd.DataFrame({"key": rows["key"], "n_tokens": sizes, "n_known": added((seen > 0).astype(np.int64)), "train_tokens": int(counts.sum()),
-                             "base_score": base, "score": classes + added(each - np.log10(counts + words + 1)[kinds])})
+        return pd.DataFrame({"key": rows["key"], "n_tokens": sizes, "n_known": by_text((seen > 0).astype(np.int64)), "train_tokens": int(counts.sum()),
+                             "base_score": base, "score": classes + by_text(each - np.log10(counts + words + 1)[kinds])})
 
     kinds = "key long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return corpus.restored(corpus.map(score, kinds), key)

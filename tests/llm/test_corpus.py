@@ -14,7 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from airpanel.llm import decontaminate, language_model, packing, passages, quality, sharding, simhash, substrings, urls, vectors
+from airpanel.llm import blocks, decontaminate, language_model, packing, passages, quality, sharding, simhash, substrings, urls, vectors
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, key string, node int, block int"
 
@@ -215,6 +215,19 @@ def test_language_model_learns_from_all_texts_in_every_round(spark):
     assert [r.score for r in got] == pytest.approx(want.tolist())
 
 
+def test_word_shapes_are_told_apart():
+    shapes = [f"{a}{b}{c}" for a in "abcdefghijkl" for b in "abcdefghijkl" for c in "abcdefghijkl"]
+    keys, _ = language_model.tokens([" ".join(shapes).encode()])
+    assert len(np.unique(keys % np.uint64(language_model.CLASSES))) > 700
+
+
+def test_arrays_are_added_over_many_tasks(spark):
+    rows = [(np.array([i, 1.0, -i / 2]).tobytes(),) for i in range(50)]
+    df = spark.createDataFrame(rows, "a binary").repartition(40)
+    assert blocks.added(df).tolist() == [1225.0, 50.0, -612.5]
+    assert blocks.added(df.limit(0)) == 0
+
+
 def test_expected_counts_sum_over_all_state_paths():
     model = language_model.reestimated(language_model.Model(*(np.random.default_rng(i).random(s) for i, s in enumerate([2, (2, 2), (5, 2)]))))
     texts = [[3, 1, 0], [4, 0], [2, 2, 1, 0], [0]]
