@@ -48,12 +48,17 @@ def pieces(item: str, edits: int) -> list[tuple[int, str]]:
     return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
+def stands_apart(text: str, begin: int, end: int) -> bool:
+    """Whether no word of the text runs over either end of the stretch."""
+    return not any(text[max(0, at - 1) : at].isalnum() and text[at : at + 1].isalnum() for at in (begin, end))
+
+
 class Search:
-    """Finds any of the given items in texts."""
+    """Finds any of the given items in texts, those of fewer than ``min_chars`` characters only as whole words without edits."""
 
-    def __init__(self, items: dict[int, str], error_rate: float):
-        self.items, found = items, {}
-        self.edits = {k: int(len(v) * error_rate) for k, v in items.items()}
+    def __init__(self, items: dict[int, str], error_rate: float, min_chars: int):
+        self.items, self.min_chars, found = items, min_chars, {}
+        self.edits = {k: int(len(v) * error_rate) if len(v) >= min_chars else 0 for k, v in items.items()}
         for key, item in items.items():
             for offset, piece in pieces(item, self.edits[key]):
                 found.setdefault(piece, []).append((key, offset))
@@ -71,6 +76,11 @@ class Search:
         out = {}
         for key, begins in places.items():
             item, edits, best = self.items[key], self.edits[key], None
+            if len(item) < self.min_chars:
+                ends = [a + len(item) for a in begins if stands_apart(text, a, a + len(item))]
+                if ends:
+                    out[key] = 0, min(ends)
+                continue
             spans: list[list[int]] = []
             for begin in sorted(begins):  # hits near each other are compared in one stretch
                 a, b = max(0, begin - edits), begin + len(item) + edits
@@ -98,8 +108,8 @@ def items_in(text: Column, benchmark: DataFrame, error_rate: float = 0.05, min_c
     offset after the found stretch in the plain text.
 
     Case and white space do not count. Up to ``error_rate`` edits per character of the item are allowed. Items
-    of fewer than ``min_chars`` characters, which any text may hold by chance, and items without a key or text are
-    left out. Missing and empty texts hold nothing. Of several stretches the first with the fewest edits counts.
+    of fewer than ``min_chars`` characters, which edits soon turn into something else, count as whole words without
+    edits. Items without a key or text are left out. Missing and empty texts hold nothing. Of several stretches the first with the fewest edits counts.
     """
     spark = benchmark.sparkSession
     items = benchmark.select(F.col(item_key).cast("long").alias("item"), F.col(item_text).alias("text")).dropna().distinct()
@@ -110,14 +120,14 @@ def items_in(text: Column, benchmark: DataFrame, error_rate: float = 0.05, min_c
         @F.pandas_udf("array<array<long>>")
         def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             names, texts = zip(*shared.value)
-            finder = Search(dict(enumerate(texts)), error_rate)
+            finder = Search(dict(enumerate(texts)), error_rate, min_chars)
             for batch in batches:
                 yield pd.Series([[[names[n], *at] for n, at in finder.find(plain(body)).items()] for body in batch], dtype=object)
         return found(text)
 
     searches, block = [F.array().cast("array<array<long>>")], []
     for row in items.toLocalIterator():  # the driver holds one search's items at a time
-        if len(body := plain(row["text"])) >= max(1, min_chars):
+        if body := plain(row["text"]):
             block.append((row["item"], body))
         if len(block) == ITEMS_PER_SEARCH:
             searches.append(search(block))

@@ -158,6 +158,14 @@ def test_benchmark_items_with_edits(spark):
     assert decontaminate.find_items(df, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    texts = ["Q: What is\n2+2? Four.", "what is 2+2?", "somewhat is 2+2?", "what is 2+3?", "a catalogue, a cat.", "catalogue"]
+    df = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "What is 2+2?"), (2, "cat"), (3, " ")], "item_id long, text string")
+    got = {(r.doc_id, r.item, r.edits, r.end) for r in decontaminate.find_items(df, items).collect()}
+    assert got == {(0, 1, 0, 15), (1, 1, 0, 12), (4, 2, 0, 18)}
+
+
 def test_bit_parallel_distance():
     draw = random.Random(5)
     for _ in range(200):
