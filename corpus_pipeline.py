@@ -22,14 +22,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near-duplicates; of rows that share it, any one.
+    """One document of each group of near-duplicates: that with the smallest doc_id, if any has one.
 
-    Documents without a doc_id stay.
+    Rows are told apart by doc_id and text together, so different texts may share a doc_id or have none.
     """
-    groups = simhash.near_duplicates(docs, shingle=3, radius=3)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.where("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(
-        docs.where("doc_id is null")).select(docs.columns)
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicates(rows, shingle=3, radius=3, key="_row").select("_row", "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").distinct().join(groups, "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def cut_earlier_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from airpanel.llm import blocks, decontaminate, language_model, packing, passages, quality, sharding, simhash, substrings, urls, vectors
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, key string, node int, block int"
@@ -88,6 +89,14 @@ def test_near_duplicates(docs, texts, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_one_of_each_group_of_near_duplicates_stays(spark):
+    a, b, c, d = (words(80, i) for i in range(20, 24))
+    rows = [(1, a), (1, b), (1, b), (2, a), (None, a), (None, c), (None, c), (5, d), (4, d), (None, d)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, df, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (1, b), (None, c), (4, d)], key=str)
+
+
 def test_covering_masks_miss_any_three_bits():
     masks = simhash.covering_masks(3)
     draw = random.Random(0)
