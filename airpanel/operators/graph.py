@@ -18,6 +18,15 @@ from pyspark.sql import functions as F
 PAIR_SCHEMA = "stationid string, neighbour string, r double, days bigint"
 
 
+def _centred_r(x: np.ndarray, y: np.ndarray) -> float:
+    """Pearson r of two series from values centred on their own means; NaN if either is constant."""
+    if np.ptp(x) == 0 or np.ptp(y) == 0:
+        return np.nan
+    x, y = ((v := s - s[0]) - v.mean() for s in (x, y))
+    x, y = x / np.abs(x).max(), y / np.abs(y).max()
+    return float(np.clip(x @ y / np.sqrt((x @ x) * (y @ y)), -1.0, 1.0))
+
+
 def _block_pair_stats(min_days: int):
     def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
         bi, bj = int(key[0]), int(key[1])
@@ -29,6 +38,7 @@ def _block_pair_stats(min_days: int):
             return pd.DataFrame({"stationid": [], "neighbour": [], "r": [], "days": []})
         a = wide[left].to_numpy(dtype=float)
         b = wide[right].to_numpy(dtype=float)
+        raw_a, raw_b = a, b
         a = a - np.nanmean(a, axis=0)
         b = b - np.nanmean(b, axis=0)
         ma, mb = ~np.isnan(a), ~np.isnan(b)
@@ -40,10 +50,15 @@ def _block_pair_stats(min_days: int):
         sxy = a0.T @ b0
         vx = n * sxx - sx * sx
         vy = n * syy - sy * sy
-        ok = (n >= max(min_days, 2)) & (vx > 1e-9 * np.maximum(n * sxx, 1e-300)) & (vy > 1e-9 * np.maximum(n * syy, 1e-300))
+        enough = n >= max(min_days, 2)
+        precise = (vx > 1e-9 * np.maximum(n * sxx, 1e-300)) & (vy > 1e-9 * np.maximum(n * syy, 1e-300))
         with np.errstate(invalid="ignore", divide="ignore"):
             r = np.clip((n * sxy - sx * sy) / np.sqrt(vx * vy), -1.0, 1.0)
-        ii, jj = np.nonzero(ok)
+        # sums over nearly flat shared days far from a station's mean cancel out, so those pairs are centred anew
+        for i, j in np.argwhere(enough & ~precise):
+            shared = ma[:, i] & mb[:, j]
+            r[i, j] = _centred_r(raw_a[shared, i], raw_b[shared, j])
+        ii, jj = np.nonzero(enough & ~np.isnan(r))
         la, rb = np.array(left, dtype=object)[ii], np.array(right, dtype=object)[jj]
         # within one block each unordered pair is kept once and mirrored, so r(a, b) = r(b, a) exactly
         keep = (la < rb) if bi == bj else (la != rb)

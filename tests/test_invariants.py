@@ -89,3 +89,17 @@ def test_correlation_graph_is_symmetric(spark):
         m = pairs.merge(pairs, left_on=["stationid", "neighbour"], right_on=["neighbour", "stationid"])
         assert len(m) == len(pairs) and (m["r_x"] == m["r_y"]).all() and (m["days_x"] == m["days_y"]).all()
         assert pairs["days"].min() >= 30
+
+
+def test_nearly_flat_shared_days_are_correlated(spark):
+    """Made-up series: a and b share 40 nearly flat days far from their own means; c is constant."""
+    from airpanel.operators import graph
+
+    flat = np.random.default_rng(2).normal(size=(40, 2)) * 1e-4 + 500
+    rows = [(s, d, float(flat[d, k])) for k, s in enumerate("ab") for d in range(40)]
+    rows += [("a", d, float(d % 7)) for d in range(100, 400)] + [("b", d, float(d % 5)) for d in range(500, 800)] + [("c", d, 3.0) for d in range(40)]
+    daily = spark.createDataFrame(rows, "stationid string, date int, pm2_5_mean double")
+    want = np.corrcoef(flat.T)[0, 1]
+    for block in (1, 256):
+        got = {(r.stationid, r.neighbour): r.r for r in graph.correlation_pairs(daily, block_size=block).collect()}
+        assert got.keys() == {("a", "b"), ("b", "a")} and np.allclose(list(got.values()), want, atol=1e-6)
