@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airpanel.llm import decontaminate, language_model, packing, passages, quality, sharding, simhash, substrings, urls, vectors
+from airpanel.llm import decontaminate, language_model, merkle, packing, passages, quality, search, secrets, sharding, simhash, substrings, urls, vectors
 
 #: A quality score from which a document is kept.
 GOOD = 0.7
@@ -85,3 +85,31 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = lambda key: F.crc32(F.col(key).cast("string")) % 7 == 2
     found = language_model.score_texts(table(spark, folder, "documents"), learn=~held_out("key"))
     return found.select("doc_id", held_out("doc_id").alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """The digest of all documents, and each document's proof folded again; every second document, by a checksum
+    of its doc_id, has lost its line feeds by then, and no longer fits if it had any."""
+    fields = lambda text: ("doc_id", "source", "lang", "n_chars", text)
+    received = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    documents = table(spark, folder, "documents").withColumn("received", merkle.row_digest(*fields(received)))
+    found = merkle.manifest(documents, merkle.row_digest(*fields("text")), "doc_id", "source", carry=["received"])
+    return found.select("doc_id", "leaf", "subroot", "root", merkle.siblings_digest(F.col("path")).alias("proof_sha256"),
+                        merkle.folded(F.col("received"), F.col("path")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.best_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), most=50)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets, counted by kind, with their places."""
+    documents = table(spark, folder, "documents")
+    found = documents.select("doc_id", secrets.find_secrets(F.col("text"), secrets.common_identifiers(documents), spark).alias("found"))
+    by_form = lambda x: x["kind"] != "novel"
+    count = lambda kind: F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    places = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(places(F.filter("found", by_form)), 256).alias("base_sha256"),
+                        places(F.col("found")).alias("spans"))
