@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import zlib
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 from unicodedata import is_normalized
 
@@ -30,39 +31,62 @@ class WordIds:
 
     _LETTERS_THEN_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
 
-    def __init__(self, path: str, most: int = 250_000):
+    def __init__(self, path: str, most: int = 300_000):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.most, self.known = Tokenizer.from_file(path), most, {b"": b""}
+        self.tokenizer, self.most, self.known, self.older = Tokenizer.from_file(path), most, {}, {}
         self.model = self.tokenizer.model
+        special = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(b"|".join(special) or b"(?!)", re.I)
         shown = {*range(33, 127), *range(161, 173), *range(174, 256)}  # bytes that stand for themselves; the others follow 255
         self.letters = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in shown)}
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _spelled(self, word: bytes) -> tuple[str, bytes] | None:
+        """The word's letters as the model spells them, and the marks after them; None for other words."""
+        if word.isalpha():  # ASCII letters
+            return word.decode(), b""
+        if word[:-1].isalpha():
+            if word[-1] in b".,;:!?":
+                return word[:-1].decode(), word[-1:]
+        found = self._LETTERS_THEN_MARKS.fullmatch(word.decode("utf-8", "replace"))
+        if found and ((letters := found[1]).isascii() or letters.isalpha() and letters.lower() == letters and is_normalized("NFC", letters)):
+            return letters.encode().decode("latin-1").translate(self.letters), found[2].encode()
+        return None
+
+    def _learn(self, words: Iterable[bytes]) -> None:
         """Adds the ids of new words to those known."""
-        split, whole = [], set()
+        split, whole, known = [], set(), self.known
         for word in words:
-            found = self._LETTERS_THEN_MARKS.fullmatch(word.decode("utf-8", "replace"))
-            if found and ((letters := found[1]).isascii() or letters.isalpha() and letters.lower() == letters and is_normalized("NFC", letters)):
-                marks = found[2].encode()
-                split.append((word, letters.encode().decode("latin-1").translate(self.letters), marks))
-                if marks not in self.known:
-                    whole.add(marks)
+            if spelled := self._spelled(word):
+                split.append((word, *spelled))
+                if spelled[1] and spelled[1] not in known:
+                    whole.add(spelled[1])
             else:
                 whole.add(word)
         whole = list(whole)
         for word, found in zip(whole, self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in whole], add_special_tokens=False)):
-            self.known[word] = array("I", found.ids).tobytes()
+            known[word] = array("I", found.ids).tobytes()
+        stems: dict[str, bytes] = {}  # a word often comes with and without marks
         for word, letters, marks in split:
-            self.known[word] = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes() + self.known[marks]
+            if (ids := stems.get(letters)) is None:
+                ids = stems[letters] = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
+            known[word] = ids + known[marks] if marks else ids
+
+    def _words(self, text: bytes) -> list[bytes]:
+        """Lower-cased words, but as they are if that could make a special token of them."""
+        if self.special.search(text):
+            return [w if self.special.search(w) else w.lower() for w in text.split()]
+        return text.lower().split()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        words = [t.lower().split() for t in texts]
-        if len(self.known) > self.most:
-            self.known = {b"": b""}
-        if new := {w for ws in words for w in ws if w not in self.known}:
-            self._learn(list(new))
-        return [b"".join([self.known[w] for w in ws]) for ws in words]
+        words = [self._words(t) for t in texts]
+        if len(self.known) > self.most:  # those not met since the last time are forgotten
+            self.known, self.older = {}, self.known
+        new = set().union(*words).difference(self.known)
+        met = new & self.older.keys()
+        self.known.update(zip(met, map(self.older.__getitem__, met)))
+        self._learn(new - met)
+        return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
 
 
 @lru_cache(maxsize=1)
