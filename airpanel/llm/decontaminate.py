@@ -22,9 +22,11 @@ def plain(text) -> str:
     return " ".join(text.lower().split()) if isinstance(text, str) else ""
 
 
-def closest_end(pattern: str, text: str) -> tuple[int, int]:
+def closest_end(pattern: str, text: str, whole: bool = False) -> tuple[int, int]:
     """The least edit distance between the pattern and any stretch of the text, and where the first such
-    stretch ends, by bit-parallel dynamic programming: one bit per character of the pattern."""
+    stretch ends, by bit-parallel dynamic programming: one bit per character of the pattern.
+
+    With ``whole``, the distance to all of the text instead."""
     size = len(pattern)
     full, top, where = (1 << size) - 1, 1 << (size - 1), {}
     for i, c in enumerate(pattern):
@@ -35,11 +37,11 @@ def closest_end(pattern: str, text: str) -> tuple[int, int]:
         diagonal = (((same & up) + up) ^ up) | same | down
         right, left = down | (full & ~(diagonal | up)), up & diagonal
         distance += bool(right & top) - bool(left & top)
-        right, left = right << 1 & full, left << 1 & full
+        right, left = (right << 1 | whole) & full, left << 1 & full
         up, down = left | (full & ~(diagonal | right)), right & diagonal
         if distance < best[0]:
             best = distance, at
-    return best
+    return (distance, len(text)) if whole else best
 
 
 def pieces(item: str, edits: int) -> list[tuple[int, str]]:
@@ -48,17 +50,24 @@ def pieces(item: str, edits: int) -> list[tuple[int, str]]:
     return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
-def stands_apart(text: str, begin: int, end: int) -> bool:
-    """Whether no word of the text runs over either end of the stretch."""
-    return not any(text[max(0, at - 1) : at].isalnum() and text[at : at + 1].isalnum() for at in (begin, end))
+def between_words(text: str, at: int) -> bool:
+    return not (text[max(0, at - 1) : at].isalnum() and text[at : at + 1].isalnum())
+
+
+def closest_words(item: str, text: str, begin: int, edits: int) -> tuple[int, int] | None:
+    """The fewest edits, up to ``edits``, that turn the item into whole words of the text from about ``begin`` on, and where these end."""
+    begins = [a for a in range(max(0, begin - edits), begin + edits + 1) if between_words(text, a)]
+    spans = [(a, b) for a in begins for b in range(a + len(item) - edits, min(len(text), a + len(item) + edits) + 1) if between_words(text, b)]
+    found = min(((closest_end(item, text[a:b], whole=True)[0], b) for a, b in spans), default=(edits + 1, 0))
+    return found if found[0] <= edits else None
 
 
 class Search:
-    """Finds any of the given items in texts, those of fewer than ``min_chars`` characters only as whole words without edits."""
+    """Finds any of the given items in texts, those of fewer than ``min_chars`` characters only as whole words."""
 
     def __init__(self, items: dict[int, str], error_rate: float, min_chars: int):
         self.items, self.min_chars, found = items, min_chars, {}
-        self.edits = {k: int(len(v) * error_rate) if len(v) >= min_chars else 0 for k, v in items.items()}
+        self.edits = {k: int(len(v) * error_rate) for k, v in items.items()}
         for key, item in items.items():
             for offset, piece in pieces(item, self.edits[key]):
                 found.setdefault(piece, []).append((key, offset))
@@ -77,9 +86,8 @@ class Search:
         for key, begins in places.items():
             item, edits, best = self.items[key], self.edits[key], None
             if len(item) < self.min_chars:
-                ends = [a + len(item) for a in begins if stands_apart(text, a, a + len(item))]
-                if ends:
-                    out[key] = 0, min(ends)
+                if found := [f for a in begins if (f := closest_words(item, text, a, edits))]:
+                    out[key] = min(found)
                 continue
             spans: list[list[int]] = []
             for begin in sorted(begins):  # hits near each other are compared in one stretch
@@ -104,12 +112,13 @@ class Search:
 
 def items_in(text: Column, benchmark: DataFrame, error_rate: float = 0.05, min_chars: int = 50,
              item_key: str = "item_id", item_text: str = "text") -> Column:
-    """The benchmark items that a text holds, as an array of structs: the ``item`` key, ``edits``, and ``end``, the
-    offset after the found stretch in the plain text.
+    """The benchmark items that a text holds, as an array of structs: the ``item`` key, ``edits``, ``end``, the
+    offset after the found stretch in the plain text, and ``chars``.
 
     Case and white space do not count. Up to ``error_rate`` edits per character of the item are allowed. Items
-    of fewer than ``min_chars`` characters, which edits soon turn into something else, count as whole words without
-    edits. Items without a key or text are left out. Missing and empty texts hold nothing. Of several stretches the first with the fewest edits counts.
+    of fewer than ``min_chars`` characters may stand within other words by chance, so they count as whole words
+    only. Items without a key or text are left out. Missing and empty texts hold nothing. Of several stretches
+    the first with the fewest edits counts. ``chars`` is the length of the plain item.
     """
     spark = benchmark.sparkSession
     items = benchmark.select(F.col(item_key).cast("long").alias("item"), F.col(item_text).alias("text")).dropna().distinct()
@@ -122,7 +131,7 @@ def items_in(text: Column, benchmark: DataFrame, error_rate: float = 0.05, min_c
             names, texts = zip(*shared.value)
             finder = Search(dict(enumerate(texts)), error_rate, min_chars)
             for batch in batches:
-                yield pd.Series([[[names[n], *at] for n, at in finder.find(plain(body)).items()] for body in batch], dtype=object)
+                yield pd.Series([[[names[n], *at, len(texts[n])] for n, at in finder.find(plain(body)).items()] for body in batch], dtype=object)
         return found(text)
 
     searches, block = [F.array().cast("array<array<long>>")], []
@@ -134,7 +143,7 @@ def items_in(text: Column, benchmark: DataFrame, error_rate: float = 0.05, min_c
             block = []
     if block:
         searches.append(search(block))
-    return F.transform(F.concat(*searches), lambda x: F.struct(x[0].alias("item"), x[1].cast("int").alias("edits"), x[2].alias("end")))
+    return F.transform(F.concat(*searches), lambda x: F.struct(x[0].alias("item"), x[1].cast("int").alias("edits"), x[2].alias("end"), x[3].cast("int").alias("chars")))
 
 
 def find_items(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", **settings) -> DataFrame:

@@ -77,15 +77,22 @@ def hashed_words(texts: list[bytes], lower: bool = False) -> tuple[np.ndarray, n
     return Stretches(byte_codes(data)).hashes(begin, end), np.searchsorted(begin, starts)
 
 
+#: Places that fit beside a hash in one number.
+_MOST_PLACES = 1 << 28
+
+
 def anchors(hashes: np.ndarray, width: int) -> np.ndarray:
     """For each run of ``width`` neighbouring hashes, the position of the smallest (the first among equals).
 
-    Equal runs choose the same place within them. Sequences may have up to 2^28 hashes.
+    Equal runs choose the same place within them.
     """
     n = len(hashes)
+    if n > _MOST_PLACES:  # in halves that share the runs between them
+        half = n // 2
+        return np.concatenate((anchors(hashes[: half + width - 1], width), half + anchors(hashes[half:], width)))
     if n < width:
         return np.zeros(0, np.int64)
-    place = np.uint64((1 << 28) - 1)
+    place = np.uint64(_MOST_PLACES - 1)
     least, reach = (hashes & ~place) | np.arange(n, dtype=np.uint64), 1
     while reach < width:  # the least of twice as many, or of the width where two spans overlap
         step = min(reach, width - reach)

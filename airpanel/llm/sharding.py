@@ -26,7 +26,8 @@ def shard_records(df: DataFrame, key: str, weights: list[float], grown_by: float
     """Adds ``shard`` and ``slot``, the record's place in its shard (from 0, without gaps).
 
     ``grown_by`` also adds ``grown_shard``: where the record goes once one more shard of that weight
-    exists. Rows with equal keys share a shard and get slots of their own. Columns of these names are replaced.
+    exists. Rows with equal keys share a shard and get slots of their own. Columns of these names are replaced,
+    all others kept as they are. An empty table gives no rows.
     """
     order = [c for c, kind in df.dtypes if kind.split("<")[0] not in ("map", "variant") and c not in ("shard", "slot", "grown_shard")]
     out = df.withColumn("shard", rendezvous(F.col(key), weights))

@@ -25,18 +25,17 @@ def numbered(df: DataFrame, group: str, order: list[str], name: str) -> DataFram
     a large share of all rows is still numbered by many tasks; rows of a bucket follow those of the
     earlier ones. ``order`` tells rows apart; rows equal in it get neighbouring numbers in any order.
     """
-    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(shuffle_width(df))))
-    earlier = Window.partitionBy("_group").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    rows = df.select(F.struct("*").alias("row"), F.col(group).alias("group"), F.pmod(F.xxhash64(*order), F.lit(shuffle_width(df))).alias("bucket"))
+    earlier = Window.partitionBy("of_group").orderBy("of").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        bucketed.groupBy(F.col(group).alias("_group"), F.col("_bucket").alias("_of")).count()
-        .select("_group", "_of", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+        rows.groupBy(F.col("group").alias("of_group"), F.col("bucket").alias("of")).count()
+        .select("of_group", "of", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
     )
-    within = Window.partitionBy(group, "_bucket").orderBy(*order)
+    within = Window.partitionBy("group", "bucket").orderBy(*[F.col("row")[c] for c in order])
     return (
-        bucketed.withColumn("_row", F.row_number().over(within))
-        .join(offsets, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_bucket") == F.col("_of")))
-        .withColumn(name, F.col("_before") + F.col("_row") - 1)
-        .drop("_bucket", "_group", "_of", "_before", "_row")
+        rows.withColumn("number", F.row_number().over(within))
+        .join(offsets, F.col("group").eqNullSafe(F.col("of_group")) & (F.col("bucket") == F.col("of")))
+        .select(*[F.col("row")[c].alias(c) for c in df.columns if c != name], (F.col("before") + F.col("number") - 1).alias(name))
     )
 
 

@@ -70,7 +70,6 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", default: s
 
     fits = words.join(small(index), "token").where(F.expr("concat(host, path) rlike pattern"))
     judged = fits.groupBy("host", "path").agg(F.max(F.struct(F.length("rule").alias("size"), "rule", "verdict")).alias("best"))
-    return (
-        pages.join(judged, ["host", "path"], "left")
-        .withColumns({"rule": F.col("best.rule"), "verdict": F.coalesce("best.verdict", F.lit(default))}).drop("best")
-    )
+    own, found = pages.alias("own"), judged.alias("found")
+    both = own.join(found, (F.col("own.host") == F.col("found.host")) & (F.col("own.path") == F.col("found.path")), "left")
+    return both.select("own.*", F.col("found.best.rule").alias("rule"), F.coalesce("found.best.verdict", F.lit(default)).alias("verdict"))

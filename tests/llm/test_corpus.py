@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from airpanel.llm import blocks, decontaminate, language_model, packing, passages, quality, sharding, simhash, substrings, urls, vectors
+from airpanel.llm import blocks, decontaminate, language_model, packing, passages, quality, rolling, sharding, simhash, substrings, urls, vectors
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, key string, node int, block int"
 
@@ -130,15 +130,18 @@ def test_url_rules(spark):
         "http://a.com": ("a.com", "", None, "allow"), "http://n.net/xab/c/yz#f": ("n.net", "/xab/c/yz", "net/x*/y", "block"),
         "a.com/en/": ("", "", None, "allow"), "": ("", "", None, "allow"), None: ("", "", None, "allow"),
     }
-    table = spark.createDataFrame([(u, "old") for u in [*cases, "http://a.com"]], "url string, rule string")
+    table = spark.createDataFrame([(u, "old", 1, 2) for u in [*cases, "http://a.com"]], "url string, rule string, best int, size int")
     got = urls.judge_urls(table, rules)
+    assert {(r.best, r["size"]) for r in got.collect()} == {(1, 2)}
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in got.collect()} == cases and got.count() == 8
     assert urls.judge_urls(table.limit(0), rules).count() == 0 and urls.judge_urls(table, []).where("verdict = 'allow'").count() == 8
 
 
 def test_shards_are_gapless_and_stable(spark):
-    df = spark.range(4000).select(F.when(F.col("id") > 3, F.col("id") % 3000).alias("id"), F.lit("x").alias("_row"))
+    df = spark.range(4000).select(F.when(F.col("id") > 3, F.col("id") % 3000).alias("id"), *[F.lit("x").alias(c) for c in ("_row", "row", "group", "bucket", "of", "before", "number", "slot")])
+    assert sharding.shard_records(df.limit(0), "id", [1.0]).count() == 0
     rows = sharding.shard_records(df, "id", [1.0, 1.0, 2.0], grown_by=1.0).collect()
+    assert {tuple(r)[1:8] for r in rows} == {("x",) * 7}
     for shard in range(3):
         assert sorted(r.slot for r in rows if r.shard == shard) == list(range(sum(r.shard == shard for r in rows)))
     assert all(r.grown_shard in (r.shard, 3) for r in rows)
@@ -168,11 +171,15 @@ def test_benchmark_items_with_edits(spark):
 
 
 def test_short_benchmark_items_are_found_as_whole_words(spark):
-    texts = ["Q: What is\n2+2? Four.", "what is 2+2?", "somewhat is 2+2?", "what is 2+3?", "a catalogue, a cat.", "catalogue"]
+    texts = ["Q: What is\n2+2? Four.", "what is 2+2?", "somewhat is 2+2?", "what is 2+3?", "a catalogue, a cat.", "catalogue",
+             "So: name the capital city of Francia!", "Surname the capital city of France"]
     df = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
-    items = spark.createDataFrame([(1, "What is 2+2?"), (2, "cat"), (3, " ")], "item_id long, text string")
+    items = spark.createDataFrame([(1, "What is 2+2?"), (2, "cat"), (3, " "), (4, "Name the capital city of France")], "item_id long, text string")
     got = {(r.doc_id, r.item, r.edits, r.end) for r in decontaminate.find_items(df, items).collect()}
-    assert got == {(0, 1, 0, 15), (1, 1, 0, 12), (4, 2, 0, 18)}
+    assert got == {(0, 1, 0, 15), (1, 1, 0, 12), (4, 2, 0, 18)}  # item 4 allows one edit, and the last text has a word that goes on
+    edited = df.select(F.lit("He said: name the capitol city of France, now").alias("text"))
+    found = edited.select(F.explode(decontaminate.items_in(F.col("text"), items))).select("col.*").distinct().collect()
+    assert list(map(tuple, found)) == [(4, 1, 40, 31)]
 
 
 def test_bit_parallel_distance():
@@ -185,6 +192,12 @@ def test_bit_parallel_distance():
             for j, y in enumerate(b, 1):
                 row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
         assert decontaminate.closest_end(a, b)[0] == min(row)
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            before, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+        assert decontaminate.closest_end(a, b, whole=True)[0] == row[-1]
 
 
 def test_packing_is_a_round_trip(docs, texts):
@@ -201,9 +214,27 @@ def test_packing_is_a_round_trip(docs, texts):
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == filled.get(r.sequence_id, 0)
         filled[r.sequence_id] = r.offset + r.length
+    assert packing.pack(docs.limit(0), path).count() == 0
     assert max(filled.values()) <= 64 and len(filled) <= math.ceil(sum(r.length for r in rows) / 64) + 1
 
 
+def test_words_have_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["<|ENDOFTEXT|> A <|endoftext|>", "x<|EndOfText|>Y ABC, abc", "it's. we're, 5. a.b, É. »,", "..., foo.. bar.,", "ŉ. ǆ, İstanbul. ﬁ, ².", "abc", ""]
+    few = packing.WordIds(path, most=3)  # forgets words between the texts
+    for text in [*texts, *reversed(texts)]:
+        assert np.frombuffer(few.encode([text.encode()])[0], "<u4").tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
+def test_long_sequences_have_the_same_anchors(monkeypatch):
+    hashes = np.random.default_rng(1).integers(0, 1 << 63, 5000, dtype=np.uint64)
+    want = rolling.anchors(hashes, 30)
+    monkeypatch.setattr(rolling, "_MOST_PLACES", 1 << 10)
+    assert rolling.anchors(hashes, 30).tolist() == want.tolist()
+
+
 def test_language_model(docs, texts, empty):
     rows = language_model.score_texts(docs, F.col("key") % 3 != 0).collect()
     tokens = [(i, [*split((t or "").encode().lower().decode()), None]) for i, t in texts]
