@@ -14,9 +14,15 @@ from airpanel.llm import decontaminate, packing, passages, quality, simhash
 from airpanel.llm.queries import GOOD, table
 from airpanel.session import job_dir
 
+#: Characters of a benchmark item from which a document that holds it is dropped.
+TELLING = 30
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts, as learnt from the labelled ones among them."""
+    """Documents that the quality classifier accepts, as learnt from the labelled ones among them.
+
+    Missing and empty texts score like a text without features, and repeated rows alike.
+    """
     weights = quality.fit(docs, table(spark, sf_dir, "labels"))
     return docs.where(quality.score(F.col("text"), weights, spark) >= GOOD)
 
@@ -26,27 +32,35 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
     Rows are told apart by doc_id and text together, so different texts may share a doc_id or have none.
     """
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    groups = simhash.near_duplicates(rows, shingle=3, radius=3, key="_row").select("_row", "component_id").distinct()
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = rows.select("_row", "doc_id").distinct().join(groups, "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
-    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("document"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    groups = simhash.near_duplicates(rows, shingle=3, radius=3, key="row").select("row", "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = rows.select("row", "doc_id").distinct().join(groups, "row").groupBy("component_id").agg(F.min_by("row", order).alias("row"))
+    return rows.join(first, "row", "left_semi").dropDuplicates(["row"]).select("document.*")
 
 
 def cut_earlier_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without passages of 100 bytes that occurred earlier. Of a character cut in two, nothing stays."""
+    """All documents, without passages of 100 bytes that occurred earlier. Of a character cut in two, nothing stays.
+
+    Missing texts become empty. Of repeated rows the first keeps its text. An empty table stays empty.
+    """
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
     texts = passages.remove_earlier_passages(docs, length=100, carry=others, as_text=True).withColumnRenamed("kept", "text")
     return texts.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item, not even with a few edits."""
-    return docs.where(F.size(decontaminate.items_in(F.col("text"), table(spark, sf_dir, "benchmark"))) == 0)
+    """Documents that hold no benchmark item, not even with a few edits.
+
+    An item of fewer than ``TELLING`` characters, such as "yes", says nothing about where a text comes from. Missing
+    and empty texts stay; so does everything if there are no items.
+    """
+    found = decontaminate.items_in(F.col("text"), table(spark, sf_dir, "benchmark"))
+    return docs.where(~F.exists(found, lambda x: x["chars"] >= TELLING))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in training sequences of 4096 tokens."""
+    """The place of every piece of every document in training sequences of 4096 tokens; a missing text has the end token alone."""
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
