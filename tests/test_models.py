@@ -95,3 +95,63 @@ def test_quantile_forecaster_laws(spark, small_dir):
     assert pts["samples"] == fc["group_id"].nunique() * 24 and pts["rmse"] >= pts["mae"]
     losses = forecast.forecast_pinball_loss(spark, small_dir, out).collect()
     assert len(losses) == 7 and all(r["loss"] >= 0 for r in losses)
+
+
+def test_median_forecast_beats_repeating_the_last_value(spark, sf_dir):
+    from airpanel.operators import sequences as sq
+    from airpanel.plans import forecast, sequences
+
+    out = job_dir(spark, "test_forecast_error")
+    forecast.forecast_job(spark, sf_dir, out)
+    windows = sequences.last_window(spark, sf_dir).select(F.element_at("encoder", -1).alias("last"), F.explode("target").alias("y"))
+    repeated = windows.agg(F.avg(F.abs(F.col("y") - F.col("last")))).first()[0]
+    assert forecast.forecast_point_metrics(spark, sf_dir, out).first()["mae"] < repeated
+
+
+def test_forecaster_trains_on_all_sliding_samples(spark):
+    """Hours made up for the test: one series with a gap, one that is longer than a stretch, and one that is too short."""
+    import numpy as np
+
+    from airpanel.operators import sequences as sq
+    from airpanel.plans import forecast
+
+    hours = [("a", t) for t in range(40, 1500) if t % 31] + [("b", t) for t in range(0, 60)] + [("c", t) for t in range(7, 20)]
+    rows = spark.createDataFrame([(g, t, (t // 24 + 4) % 7, t % 24, float(t * 7 % 50)) for g, t in hours],
+                                 "group_id string, time_idx long, day_of_week int, hour int, pm2_5 double")
+    filled = sq.fill_timesteps(rows.withColumn("timestamp", F.col("time_idx")))
+    scalers = filled.select("group_id", F.lit(10.0).alias("centre"), F.lit(2.0).alias("scale")).distinct()
+    cut = forecast.Windows(168, 24, clock=96, span=1400)
+    stretches = forecast.series_stretches(filled, F.lit(1400), scalers, 168, 24).toPandas()
+    got = [np.concatenate(parts) for parts in zip(*cut.examples(stretches))]
+    want = sq.sliding_samples(filled, F.lit(1400), (24, 168), (1, 24)).collect()
+    key = lambda r: (r[0], tuple(r[1]), tuple(r[2]))
+    found = sorted(key((round((x[336] + 0.5) * 1400), x[:168], y[m > 0])) for x, y, m in zip(*got))
+    scaled = lambda v: (np.array(v) - 10) / 2
+    assert found == sorted(key((r.origin_idx, np.concatenate((np.full(168 - len(r.encoder), scaled(r.encoder)[0]), scaled(r.encoder))), scaled(r.target))) for r in want)
+    hour = np.argmax(got[0][:, 344:368], axis=1)
+    assert (hour == (np.round((got[0][:, 336] + 0.5) * 1400) + 1) % 24).all()
+
+
+def test_network_learns_in_every_epoch(spark, small_dir):
+    curve = models.fit_mlp_epochs(spark, small_dir, epochs=8).orderBy("epoch").collect()
+    assert [r.epoch for r in curve] == list(range(1, 9)) and all(math.isfinite(r.val_mae) for r in curve)
+    rows = models._sweep_rows(spark, small_dir)
+    mean = rows.where("split = 'train'").agg(F.avg("pm2_5")).first()[0]
+    assert curve[-1].val_mae < rows.where("split = 'valid'").agg(F.avg(F.abs(F.col("pm2_5") - F.lit(mean)))).first()[0]
+
+
+def test_learned_series_values_have_the_right_gradient():
+    import numpy as np
+
+    from airpanel.models import network as nn
+
+    rng = np.random.default_rng(4)
+    p = {**nn.init(5, 6, 1, 2), "series": rng.normal(size=(3, 2))}
+    x, y = np.column_stack((rng.normal(size=(8, 3)), rng.integers(0, 3, 8))), rng.normal(size=(8, 1))
+    loss = lambda q: float(((nn.forward(q, x)[0] - y) ** 2).sum() / 2)
+    out, cache = nn.forward(p, x)
+    g = nn.backward(p, cache, out - y)["series"]
+    for at in np.ndindex(3, 2):
+        q = {**p, "series": p["series"].copy()}
+        q["series"][at] += 1e-6
+        assert abs((loss(q) - loss(p)) / 1e-6 - g[at]) < 1e-3
