@@ -182,8 +182,8 @@ def forecast_job(spark: SparkSession, root: str, out: str, encoder: int = ENCODE
 def _out(spark, root, out):
     out = out or stable_dir(spark, "quantile_forecast", input_version(spark, root))
     try:
-        sinks.latest_run(spark, f"{out}/forecasts")
-        sinks.latest_run(spark, f"{out}/targets")
+        sinks.require_output(spark, f"{out}/forecasts")
+        sinks.require_output(spark, f"{out}/targets")
     except FileNotFoundError:
         forecast_job(spark, root, out)
     return out

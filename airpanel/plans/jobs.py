@@ -32,7 +32,7 @@ def route_tables(frames: dict) -> tuple[dict, dict]:
 def prepare_job(spark: SparkSession, frames: dict, out: str) -> dict:
     """Combined readings (one row per timestamp and source), summary, timeline, metadata.
 
-    Returns the run folders written. The deduplication key leaves out the
+    Returns the folders written. The deduplication key leaves out the
     station, as the combined table is defined: an hourly station feed keeps one
     station per hour.
     """
@@ -46,7 +46,7 @@ def prepare_job(spark: SparkSession, frames: dict, out: str) -> dict:
     runs = {"combined": sinks.write_table(combined, f"{out}/combined", partition_by=["source", "year"])}
     written = sinks.read_table(spark, f"{out}/combined").select(*READING_COLUMNS)
     runs["summary"] = sinks.write_report(profile.summary_stats(written), f"{out}/summary_stats")
-    runs["timeline"] = sinks.write_report(profile.timeline(written), f"{out}/timeline")
+    runs["timeline"] = sinks.write_report(profile.timeline(written), f"{out}/timeline", single_file=False)
     for name, df in meta.items():
         runs[f"meta_{name}"] = sinks.write_table(df, f"{out}/metadata/{name}")
     return runs

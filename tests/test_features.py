@@ -1,6 +1,7 @@
 """Hand-computed cases of the row-order and time-frame features, on small made-up series."""
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,3 +93,16 @@ def test_calendar_split_boundary(spark):
                                "timestamp timestamp_ntz")
     out = sp.split_by_date(df).orderBy("timestamp").collect()
     assert [r["split"] for r in out] == ["train", "valid"]
+
+
+def test_rolling_deviation_at_any_magnitude(spark):
+    """Readings made up for the test: equal, tiny, huge and infinite ones."""
+    values = [0.1, 0.1, 0.1, None, 1e-7, 3e-7, 1e11, 1e11 + 1, math.inf, 5.0]
+    days = [0, 0, 0, 0, 3, 3, 6, 6, 9, 12]
+    rows = [(dt.datetime(2024, 1, 1 + d, i % 5), "s", "x", "c", v) for i, (d, v) in enumerate(zip(days, values))]
+    df = spark.createDataFrame(rows, "timestamp timestamp_ntz, source string, stationid string, city string, pm2_5 double")
+    got = [(r.pm2_5_rolling_mean_24, r.pm2_5_rolling_std_24) for r in ft.rolling_24h(df, block_rows=4).orderBy("timestamp").collect()]
+    assert got[:4] == [(0.1, None), (0.1, 0.0), (0.1, 0.0), (0.1, 0.0)]
+    by_value = sorted((m, s) for m, s in got[4:] if s is not None)
+    assert by_value[0] == pytest.approx((2e-7, math.sqrt(2) * 1e-7), rel=1e-6) and by_value[1] == pytest.approx((1e11 + 0.5, math.sqrt(0.5)), rel=1e-4)
+    assert (math.inf, None) in got and (5.0, None) in got

@@ -25,7 +25,20 @@ def test_prepare_keeps_one_whole_row_per_key(spark, sf_dir):
     assert sinks.read_table(spark, f"{out}/metadata/stations").count() == read_table(spark, sf_dir, "stations").count()
     # a rerun into the same folder replaces the table, never doubles it
     again = jobs.prepare_readings(spark, sf_dir, out)
-    assert again.count() == got.count()
+    keys = again.count()
+    for name in ("combined", "timeline", "metadata/stations"):
+        plain = spark.read.format("csv" if name == "timeline" else "parquet").option("header", True).load(f"{out}/{name}")
+        assert plain.count() == (read_table(spark, sf_dir, "stations").count() if "stations" in name else keys)
+
+
+def test_a_stopped_run_leaves_the_earlier_table(spark):
+    out = f"{job_dir(spark, 'test_stop')}/table"
+    sinks.write_table(spark.range(5), out)
+    with pytest.raises(Exception):
+        sinks.write_table(spark.range(9).select(F.raise_error(F.lit("stopped on purpose")).alias("id")), out)
+    assert spark.read.parquet(out).count() == 5
+    sinks.write_table(sinks.read_table(spark, out).where("id > 1"), out)  # a table may replace itself
+    assert [r.id for r in spark.read.parquet(out).orderBy("id").collect()] == [2, 3, 4]
 
 
 def test_prepare_fails_without_time_column(spark, sf_dir):

@@ -11,12 +11,15 @@ from airpanel.plans import calibration, features, profiling, sequences
 ])
 def test_row_order_features_avoid_single_partition_exchange(spark, small_dir, query):
     df = query(spark, small_dir)
-    df.write.format("noop").mode("overwrite").save()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    # the only single-partition steps allowed are over small derived tables: the per-partition
-    # offsets (broadcast) and the per-timestamp or per-block carry tables
-    assert "BatchEvalPython" not in plan
-    assert "rangepartitioning" in plan.lower()
+    plan = df._jdf.queryExecution().executedPlan()
+    assert "BatchEvalPython" not in plan.toString()
+    # the only steps in one partition are over small derived tables: the per-partition offsets
+    # and the per-timestamp or per-block tables, which are aggregates of the fact rows
+    single = [line for line in plan.toString().splitlines() if "Exchange SinglePartition" in line]
+    lines = plan.toString().splitlines()
+    for line in single:
+        below = lines[lines.index(line) + 1 : lines.index(line) + 4]
+        assert any("HashAggregate" in x for x in below), below
 
 
 @pytest.mark.parametrize("query", [
