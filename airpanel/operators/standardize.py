@@ -1,9 +1,7 @@
 """One time zone and one unit per pollutant across feeds, and weather covariates.
 
-Feed times are local wall-clock times without zone; ``to_utc`` reads them in
-the zone of their city (a small city → zone table, with a default zone) and
-returns UTC wall-clock times. Concentrations go to µg/m³: ``co`` arrives in
-mg/m³.
+Feed times are local wall-clock times without zone; ``to_utc`` reads them in the zone of their city and returns
+UTC wall-clock times. Concentrations go to µg/m³: ``co`` arrives in mg/m³.
 """
 
 from __future__ import annotations
@@ -11,23 +9,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airpanel.operators.devices import first_arrivals, hour_start
+from airpanel.operators.devices import hour_start
 
 # Factor that turns each measure's feed unit into µg/m³ (co is reported in mg/m³).
 TO_UG_M3 = {"co": 1000.0}
-UNITS = {"aqi": "index"}
+WEATHER = ["temperature", "humidity", "wind_speed", "pressure", "rain"]
 
 
-def to_utc(df: DataFrame, zones: DataFrame | None = None, default_zone: str = "UTC",
-           ts: str = "timestamp", city: str = "city") -> DataFrame:
-    """``timestamp_utc``: the local wall-clock ``ts`` read in its city's zone, as UTC wall-clock."""
-    if zones is not None:
-        df = df.join(zones.select(F.col("city").alias(city), F.col("zone").alias("_zone")), city, "left")
-        zone = F.coalesce(F.col("_zone"), F.lit(default_zone))
-    else:
-        zone = F.lit(default_zone)
-    out = df.withColumn("timestamp_utc", F.convert_timezone(zone, F.lit("UTC"), F.col(ts)))
-    return out.drop("_zone") if zones is not None else out
+def to_utc(df: DataFrame, zones: DataFrame, default_zone: str = "UTC", ts: str = "timestamp", city: str = "city") -> DataFrame:
+    """Adds ``timezone`` and ``timestamp_utc``: the local wall-clock ``ts`` read in its city's zone, as UTC wall-clock.
+
+    ``zones`` has one ``timezone`` per ``city``; rows without one are read in ``default_zone``. When clocks go back,
+    a local time occurs twice and means the earlier instant. When they go forward, a skipped one moves by the gap.
+    """
+    named = zones.select(F.col("city").alias("_zone_city"), "timezone")
+    out = df.drop("timezone").join(named, F.col(city) == F.col("_zone_city"), "left").drop("_zone_city")
+    out = out.withColumn("timezone", F.coalesce("timezone", F.lit(default_zone)))
+    return out.withColumn("timestamp_utc", F.convert_timezone(F.col("timezone"), F.lit("UTC"), F.col(ts)))
+
+
+def station_city(readings: DataFrame) -> DataFrame:
+    """The city that each station's readings name most often; of equally frequent ones the first by name."""
+    named = readings.where("stationid is not null and city is not null").groupBy("stationid", "city").count()
+    return named.groupBy("stationid").agg(F.min_by("city", F.struct(-F.col("count"), F.col("city"))).alias("station_city"))
 
 
 def to_standard_units(df: DataFrame, factors: dict = TO_UG_M3) -> DataFrame:
@@ -35,24 +39,14 @@ def to_standard_units(df: DataFrame, factors: dict = TO_UG_M3) -> DataFrame:
     return df.withColumns({c: F.col(c) * F.lit(f) for c, f in factors.items() if c in df.columns})
 
 
-def city_weather(uploads_typed: DataFrame, stations: DataFrame) -> DataFrame:
-    """Hourly mean temperature and humidity per city from co-located low-cost devices.
-
-    Devices report temperature and humidity; their reference station places
-    them in a city through the register.
-    """
-    reg = stations.select("stationid", F.trim(F.col("city")).alias("city"))
-    rows = first_arrivals(uploads_typed).where(F.col("measured_at").isNotNull())
-    return (
-        rows.join(reg, "stationid")
-        .groupBy("city", hour_start("measured_at").alias("hour"))
-        .agg(F.avg("temperature").alias("temperature"), F.avg("humidity").alias("humidity"),
-             F.count(F.lit(1)).alias("weather_samples"))
-    )
+def hourly_weather(reports: DataFrame) -> DataFrame:
+    """Mean of each weather value per city and clock ``hour``; repeated reports count once, NaN as missing."""
+    values = [F.avg(F.nanvl(c, F.lit(None))).alias(c) for c in WEATHER]
+    return reports.distinct().groupBy("city", hour_start("observed_at").alias("hour")).agg(*values)
 
 
 def enrich_weather(readings: DataFrame, weather: DataFrame) -> DataFrame:
-    """Readings with the weather of their city and clock hour (null where none was observed)."""
-    r = readings.withColumns({"_city": F.trim(F.col("city")), "hour": hour_start("timestamp")})
-    w = weather.withColumnRenamed("city", "_city")
-    return r.join(w, ["_city", "hour"], "left").drop("_city")
+    """Readings with the ``hour`` they fall in and the weather of their city then, null where none was reported."""
+    own = weather.select(F.col("city").alias("_city"), F.col("hour").alias("_hour"), *WEATHER)
+    r = readings.withColumn("hour", hour_start("timestamp"))
+    return r.join(own, (F.col("city") == F.col("_city")) & (F.col("hour") == F.col("_hour")), "left").drop("_city", "_hour")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airpanel.operators import profile
+from airpanel.operators import profile, screening
 from airpanel.operators.calibrate import calibrate
 from airpanel.schema import READING_COLUMNS
 from airpanel.session import job_dir
@@ -77,3 +77,16 @@ def calibrate_readings(spark: SparkSession, root: str, out: str | None = None) -
     return sinks.read_table(spark, f"{out}/corrected").select(
         "timestamp", "source", "stationid", "city", "pm2_5", "date", "mean_bias_pm25", "pm2_5_corrected"
     )
+
+
+def screen_readings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Blank every pollutant value outside its series' fences; write the screened readings and, for review, the
+    blanked values below ``out``."""
+    out = out or job_dir(spark, "screen_readings")
+    judged = screening.judged_readings(clean_readings(spark, root)).persist()  # both tables come from one judgement
+    try:
+        sinks.write_table(screening.quarantined(judged), f"{out}/quarantine")
+        sinks.write_table(screening.screened(judged), f"{out}/screened")
+    finally:
+        judged.unpersist()
+    return sinks.read_table(spark, f"{out}/screened").select(*READING_COLUMNS[:-1], "outliers")

@@ -1,14 +1,9 @@
--- Readings with hourly city temperature and humidity from co-located devices (first arrivals).
-WITH t AS (SELECT entry_id, stationid, uploaded_at,
-    CASE WHEN regexp_matches(date || ' ' || time, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$')
-         THEN try_strptime(date || ' ' || time, '%Y-%m-%d %H:%M') END AS measured_at,
-    CASE WHEN regexp_matches(trim(temperature), '^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$') THEN CAST(trim(temperature) AS DOUBLE) END AS temperature,
-    CASE WHEN regexp_matches(trim(humidity), '^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$') THEN CAST(trim(humidity) AS DOUBLE) END AS humidity
-  FROM sensor_uploads),
-f AS (SELECT DISTINCT ON (entry_id) * FROM t ORDER BY entry_id, uploaded_at),
-w AS (SELECT trim(s.city) AS c, date_trunc('hour', f.measured_at) AS hour, avg(temperature) AS temperature,
-             avg(humidity) AS humidity, count(*) AS weather_samples
-      FROM f JOIN stations s USING (stationid) WHERE f.measured_at IS NOT NULL GROUP BY ALL)
+-- Readings with the mean of the weather reports for their city and clock hour; repeated reports count once.
+WITH w AS (SELECT city, date_trunc('hour', observed_at) AS hour,
+    avg(temperature) FILTER (WHERE NOT isnan(temperature)) AS temperature, avg(humidity) FILTER (WHERE NOT isnan(humidity)) AS humidity,
+    avg(wind_speed) FILTER (WHERE NOT isnan(wind_speed)) AS wind_speed, avg(pressure) FILTER (WHERE NOT isnan(pressure)) AS pressure,
+    avg(rain) FILTER (WHERE NOT isnan(rain)) AS rain
+  FROM (SELECT DISTINCT * FROM weather_hour) GROUP BY ALL)
 SELECT r.timestamp, r.source, r.stationid, r.city, r.pm2_5, r.pm10, date_trunc('hour', r.timestamp) AS hour,
-       w.temperature, w.humidity, w.weather_samples
-FROM readings r LEFT JOIN w ON trim(r.city) = w.c AND date_trunc('hour', r.timestamp) = w.hour
+       w.temperature, w.humidity, w.wind_speed, w.pressure, w.rain
+FROM readings r LEFT JOIN w ON r.city = w.city AND date_trunc('hour', r.timestamp) = w.hour

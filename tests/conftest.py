@@ -61,7 +61,7 @@ def _norm(pdf, cols):
         import numpy as np
 
         if isinstance(first, (list, tuple, np.ndarray)):
-            pdf[c] = pdf[c].map(lambda a: None if a is None else tuple(round(float(x), 6) if x is not None else None for x in list(a)))
+            pdf[c] = pdf[c].map(lambda a: None if a is None else tuple(None if x is None or x is np.ma.masked or x != x else round(float(x), 6) for x in a))
         if isinstance(first, datetime.date) and not isinstance(first, datetime.datetime):
             pdf[c] = pd.to_datetime(pdf[c])
         if pd.api.types.is_datetime64_any_dtype(pdf[c]):

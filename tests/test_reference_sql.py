@@ -8,7 +8,7 @@ from conftest import assert_same_rows, data_root, duck
 
 from airpanel.reference_sql import available, reference_sql
 
-MODULES = ["readings", "profiling", "calibration", "features", "sequences", "devices", "jobs", "streams"]
+MODULES = ["readings", "profiling", "calibration", "features", "sequences", "devices", "jobs", "streams", "places"]
 
 
 def _query(name):
