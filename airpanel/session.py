@@ -51,7 +51,7 @@ def stable_dir(spark: SparkSession, name: str, key: str) -> str:
     """A folder below the checkpoint root that is the same for the same ``name`` and ``key``.
 
     Jobs whose outputs feed later queries (a saved model, its forecasts) write
-    versioned runs here, so a later query finds the latest complete run.
+    here, so a later query finds them.
     """
     import hashlib
 
