@@ -1,7 +1,5 @@
 """Preparation and calibration jobs: outputs, reruns and laws."""
 
-import os
-
 import pytest
 from conftest import duck
 from pyspark.sql import functions as F

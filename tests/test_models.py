@@ -2,7 +2,6 @@
 
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from airpanel.plans import models
@@ -98,7 +97,6 @@ def test_quantile_forecaster_laws(spark, small_dir):
 
 
 def test_median_forecast_beats_repeating_the_last_value(spark, sf_dir):
-    from airpanel.operators import sequences as sq
     from airpanel.plans import forecast, sequences
 
     out = job_dir(spark, "test_forecast_error")
