@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airpanel.operators.lookups import spread_lookup
 from airpanel.schema import UNKNOWN
 
 VALUE = "pm2_5"
@@ -94,7 +95,7 @@ def apply_bias(readings: DataFrame, bias: DataFrame, value: str = VALUE) -> Data
     join into a broadcast when the table's measured size allows it.
     """
     return (
-        readings.join(bias.select("stationid", "mean_bias_pm25"), "stationid", "left")
+        spread_lookup(readings, bias.select("stationid", "mean_bias_pm25"), "stationid", by="timestamp")
         .withColumn("mean_bias_pm25", F.coalesce(F.col("mean_bias_pm25"), F.lit(0.0)))
         .withColumn(f"{value}_corrected", F.col(value) - F.col("mean_bias_pm25"))
     )

@@ -13,6 +13,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airpanel.operators.lookups import spread_lookup
 from airpanel.schema import MEASURES, TEXT_COLUMNS
 
 
@@ -259,7 +260,7 @@ def enrich_stations(df: DataFrame, stations: DataFrame) -> DataFrame:
         "stationid", "stationname", F.col("city").alias("_reg_city"), "state", "status"
     )
     return (
-        df.join(reg, "stationid", "left")
+        spread_lookup(df, reg, "stationid", by="timestamp")
         .withColumn("city", F.coalesce(F.col("city"), F.col("_reg_city")))
         .drop("_reg_city")
     )

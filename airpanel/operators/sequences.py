@@ -12,6 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airpanel.operators.lookups import spread_lookup
+from airpanel.operators.ranks import ranked_stats
+from airpanel.session import ensure_checkpoint_dir
+
 SERIES = ["group_id", "timestamp", "time_idx", "day_of_week", "hour", "pm2_5"]
 
 
@@ -41,7 +45,7 @@ def sequence_input(corrected: DataFrame, target: str = "pm2_5_corrected", key: s
 def keep_long_series(df: DataFrame, encoder: int = 168, horizon: int = 24) -> DataFrame:
     """Rows of series with strictly more than ``encoder + horizon`` rows."""
     long_ids = df.groupBy("group_id").count().where(F.col("count") > encoder + horizon).select("group_id")
-    return df.join(long_ids, "group_id", "left_semi")
+    return spread_lookup(df, long_ids, "group_id", by="timestamp", how="left_semi")
 
 
 def holdout_value(df: DataFrame, horizon: int = 24, periods: int = 30):
@@ -87,9 +91,11 @@ def normalize_by_series(filled: DataFrame, cutoff, eps: float = 1e-6) -> DataFra
     fit = train.groupBy("group_id").agg(
         F.avg("pm2_5").alias("_c"), (F.stddev_samp("pm2_5") + F.lit(eps)).alias("_s")
     )
-    med = fit.agg(F.median("_c").alias("mc"), F.median("_s").alias("ms"))
-    mc, ms = med.select("mc").scalar(), med.select("ms").scalar()
-    out = filled.join(fit, "group_id", "left")
+    ensure_checkpoint_dir(filled.sparkSession)
+    fit = fit.checkpoint()  # read for the medians and again for the scaling
+    medians = {r["column"]: r["quantiles"] for r in ranked_stats(fit, ["_c", "_s"], [0.5]).collect()}
+    mc, ms = (F.lit(medians[c][0] if medians[c] else None).cast("double") for c in ("_c", "_s"))
+    out = spread_lookup(filled, fit, "group_id", by="time_idx")
     return out.select(
         "group_id", "time_idx", "pm2_5",
         F.coalesce(F.col("_c"), mc).alias("centre"),

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from airpanel.functions.calendar import calendar_columns
 from airpanel.operators import features as ft
 from airpanel.operators import ordering as od
-from airpanel.operators import profile
 from airpanel.operators import splits as sp
 from airpanel.operators.calibrate import fill_labels
+from airpanel.operators.ranks import ranked_stats
 from airpanel.schema import MEASURES
 from airpanel.sources.feeds import clean_readings
 
@@ -62,7 +62,9 @@ def feature_summary(spark: SparkSession, root: str, block_rows: int = od.DEFAULT
     lagged = ft.add_lags(idx, "pm2_5", ft.BOOSTING_LAGS, None, block_rows)
     rolled = ft.add_rolling_time(lagged, "pm2_5", "timestamp", block_rows)
     cols = [*BOOSTING_LAG_COLS, "pm2_5_rolling_mean_24", "pm2_5_rolling_std_24"]
-    return profile.summary_stats(rolled, cols)
+    q = F.col("quantiles")
+    return ranked_stats(rolled, cols).select(
+        "column", "count", "mean", "min", q[0].alias("p25"), q[1].alias("p50"), q[2].alias("p75"), "max", "std")
 
 
 def boosting_table(spark: SparkSession, root: str, block_rows: int = od.DEFAULT_BLOCK_ROWS):
