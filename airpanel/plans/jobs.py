@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airpanel.operators import profile, screening
+from airpanel.operators import aqi, profile, screening
 from airpanel.operators.calibrate import calibrate
 from airpanel.schema import READING_COLUMNS
 from airpanel.session import job_dir
@@ -90,3 +90,13 @@ def screen_readings(spark: SparkSession, root: str, out: str | None = None) -> D
     finally:
         judged.unpersist()
     return sinks.read_table(spark, f"{out}/screened").select(*READING_COLUMNS[:-1], "outliers")
+
+
+def aqi_consistency(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Reported AQI and band of every reading against those recomputed from its pollutants; a report below ``out``
+    counts the inconsistent rows of each source and station."""
+    out = out or job_dir(spark, "aqi_consistency")
+    checked = aqi.check_index(clean_readings(spark, root))
+    sinks.write_report(aqi.inconsistent_per_station(checked), f"{out}/inconsistent_rows")
+    return checked.select("timestamp", "source", "stationid", "city", "aqi", "aqi_bucket",
+                          "expected_aqi", "expected_bucket", "aqi_ok", "bucket_ok")

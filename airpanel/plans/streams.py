@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airpanel.plans.devices import colocated_device_bias
 from airpanel.schema import READING_COLUMNS
-from airpanel.session import stable_dir
+from airpanel.session import job_dir, stable_dir
 from airpanel.streaming import feeds as sfeeds
 from airpanel.streaming import uploads as supl
 
@@ -34,7 +34,9 @@ def incremental_feed_ingest(spark: SparkSession, root: str, out: str | None = No
 def live_corrected_uploads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stream uploads: first arrival per entry, typed, device offset removed."""
     base = out or stable_dir(spark, "live_corrected_uploads", root)
-    offsets = colocated_device_bias(spark, root)
+    stored = job_dir(spark, "device_offsets")  # every micro-batch reads the offsets again, so they are worked out once
+    colocated_device_bias(spark, root).write.parquet(stored)
+    offsets = spark.read.parquet(stored)
     _await(supl.start_live_corrections(spark, f"{root}/sensor_uploads.parquet", offsets,
                                        f"{base}/live", f"{base}/_checkpoint"))
     return spark.read.parquet(f"{base}/live").select(*supl.LIVE_COLUMNS)

@@ -3,13 +3,14 @@
 Files are grouped by their header line and each layout is scanned once, so
 columns never bind by position across layouts. Values are read as text, the
 usual missing-value tokens become null, names are normalised, the time is
-taken from the layout's time columns, and every row is tagged with the stem
-of its file. Tables without a time column are kept apart as metadata.
+taken from the layout's time columns, and every row is tagged with its feed:
+the stem of its file, or the subfolder that holds its part files. Tables without a time column are kept apart as metadata.
 """
 
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,7 +63,7 @@ def null_tokens(df: DataFrame, tokens=NA_TOKENS) -> DataFrame:
 
 
 def read_raw_csv(spark: SparkSession, paths, schema=None) -> DataFrame:
-    """CSV files of one layout as text columns, NA tokens as null, plus ``row_id`` and ``_file``.
+    """CSV files of one layout as text columns, NA tokens as null, plus ``row_id``, ``_file`` and ``_path``.
 
     ``row_id`` increases with the position in each file's split, so it breaks
     ties in file order.
@@ -73,13 +74,14 @@ def read_raw_csv(spark: SparkSession, paths, schema=None) -> DataFrame:
     df = null_tokens(df)
     return df.withColumns({
         "_file": F.col("_metadata.file_name"),
+        "_path": F.col("_metadata.file_path"),
         "row_id": F.monotonically_increasing_id(),
     })
 
 
-def tag_source(df: DataFrame, name: str | None = None) -> DataFrame:
-    """``source`` = ``name``, or the file stem of each row when no name is given."""
-    src = F.lit(name) if name is not None else F.regexp_replace(F.col("_file"), r"\.[^.]*$", "")
+def tag_source(df: DataFrame, name: str | Column | None = None) -> DataFrame:
+    """``source`` = ``name``, a text or a column, or the file stem of each row when no name is given."""
+    src = (name if isinstance(name, Column) else F.lit(name)) if name is not None else F.regexp_replace(F.col("_file"), r"\.[^.]*$", "")
     return df.withColumn("source", src)
 
 
@@ -129,45 +131,45 @@ def union_sources(frames) -> DataFrame:
     return out
 
 
-def _list_csv(spark: SparkSession, folder: str):
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = [s.getPath() for s in fs.listStatus(root) if s.isFile() and s.getPath().getName().endswith(".csv")]
-    return fs, files
+def _layouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per header line found below ``folder``: its files, with the feed that each belongs to.
+
+    The executors look for the headers, so many files need no loop over them. Files without any line are left out.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").text(folder).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("line"), "value")
+    first = lines.where("start = 0").groupBy("path").agg(F.min_by("value", "line").alias("header"))
+    return first.groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths")).orderBy("header")
 
 
-def _header(fs, path, jvm) -> str:
-    stream = fs.open(path)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine() or ""
-    finally:
-        stream.close()
+def _feed_of(spark: SparkSession, folder: str) -> Column:
+    """The name of the file or subfolder directly below ``folder`` that holds the file ``_path``, without its suffix."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root)
+    inside = re.escape(root.toUri().getRawPath().rstrip("/"))  # spelt as in _path, with escaped characters
+    name = F.regexp_extract("_path", f"^(?:[^/]+:)?(?://[^/]*)?{inside}/+([^/]+)", 1)
+    return F.regexp_replace(F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), r"\.[^.]*$", "")
 
 
 def ingest_directory(spark: SparkSession, folder: str, aliases: dict | None = None):
-    """(typed readings, {file stem: metadata table}) from the ``*.csv`` files of ``folder``.
+    """(typed readings, {feed: metadata table}) from the CSV files below ``folder``.
 
-    Only each file's header line is read on the driver; every layout is then one
-    distributed scan over all of its files. Raises when no file has a time column.
+    A feed is one file ``<feed>.csv`` or a subfolder ``<feed>`` of part files, whose headers may differ. Files with
+    the same header are one scan. Raises when no file has a time column.
     """
-    jvm = spark.sparkContext._jvm
-    fs, files = _list_csv(spark, folder)
-    layouts: dict[str, list] = {}
-    for f in files:
-        layouts.setdefault(_header(fs, f, jvm), []).append(f.toString())
-    readings, meta = [], {}
-    for _, paths in sorted(layouts.items()):
-        raw = normalize_columns(read_raw_csv(spark, sorted(paths)), aliases)
+    readings, meta, feed = [], {}, _feed_of(spark, folder)
+    for layout in _layouts(spark, folder).collect():  # as many rows as there are different headers
+        paths = [unquote(p) for p in layout["paths"]]
+        raw = tag_source(normalize_columns(read_raw_csv(spark, paths), aliases), feed).drop("_path")
         try:
             typed = resolve_timestamp(raw)
         except ValueError:
-            for p in paths:
-                stem = re.sub(r"\.[^.]*$", "", p.rsplit("/", 1)[-1])
-                meta[stem] = raw.where(F.col("_file") == p.rsplit("/", 1)[-1]).drop("_file", "row_id")
+            for name in [r[0] for r in raw.select("source").distinct().collect()]:
+                part = raw.where(F.col("source") == name).drop("_file", "row_id", "source")
+                meta[name] = union_sources([meta[name], part]) if name in meta else part
             continue
-        readings.append(coerce_numeric(tag_source(typed)).drop("_file"))
+        readings.append(coerce_numeric(typed).drop("_file"))
     if not readings:
         raise ValueError("no input file has a time column")
     return union_sources(readings), meta
