@@ -1,10 +1,9 @@
-"""Removing byte passages that occurred earlier in a corpus, as a suffix array over all texts would show them.
+"""Removing byte passages that occurred earlier in a corpus, matched by hashes of sampled prefixes.
 
-Suffixes are named by a sample of their positions, first by short and then by long prefixes; the suffixes
-between samples are merged in by their distance to the next one; and equal prefixes that meet are compared for
-which comes first. The sample is chosen by content: of the short prefixes in each window, the one with the
-smallest hash. Equal windows so sample the same place, which a fixed residue pattern reaches only with many
-more positions.
+No suffix array is built: nothing is sorted in text order. Windows with the same sampled place form runs. A run is
+followed only while its sampled prefix, first a short and then a long one, also occurs elsewhere; what is left is
+compared as a whole for which comes first. The sample is chosen by content: of the prefixes in each window, the one
+with the smallest hash. Equal windows so sample the same place.
 """
 
 from __future__ import annotations
