@@ -1,7 +1,7 @@
 """Live correction of low-cost sensor uploads and hourly alerts.
 
 ``start_live_corrections`` reads uploads as a stream in upload order, keeps
-each entry's first arrival (state per entry id, so re-sent copies are ignored
+each entry's first arrival (its id stays in the state, so re-sent copies are ignored
 whenever they come), types the values, and removes the device's co-location
 offset with a stream-static join. ``start_hourly_alerts`` reads that output
 table as its own stream: rows count for their measurement hour only when they
@@ -11,6 +11,7 @@ watermark passes it.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,21 +23,25 @@ from airpanel.sources.uploads import coerce_uploads
 LIVE_COLUMNS = ["entry_id", "device_id", "stationid", "measured_at", "uploaded_at", "pm2_5", "pm2_5_corrected"]
 
 
-def _first_arrival(key, pdfs, state):
-    """Emit the earliest copy of an entry the first time it is seen."""
-    if state.exists:
-        for _ in pdfs:
-            pass
-        return
+#: Entry ids are remembered in this many groups, so that a group's rows are handled together.
+ENTRY_GROUPS = 1 << 14
+
+
+def _first_arrivals(key, pdfs, state):
+    """Emit the earliest copy of each entry of a group the first time it is seen."""
+    seen = np.frombuffer(state.get[0], dtype=np.int64) if state.exists else np.empty(0, np.int64)
     batch = pd.concat(list(pdfs), ignore_index=True)
-    state.update((True,))
-    yield batch.sort_values("uploaded_at", kind="stable").head(1)
+    new = batch[~batch["entry_id"].isin(seen)].sort_values("uploaded_at", kind="stable").drop_duplicates("entry_id")
+    if len(new):
+        state.update((np.concatenate((seen, new["entry_id"].to_numpy(np.int64))).tobytes(),))
+        yield new[batch.columns.drop("_group")]
 
 
 def first_arrivals(raw: DataFrame) -> DataFrame:
     """One row per entry id: its first arrival, across all micro-batches."""
-    return raw.groupBy("entry_id").applyInPandasWithState(
-        _first_arrival, raw.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    grouped = raw.withColumn("_group", F.pmod(F.xxhash64("entry_id"), F.lit(ENTRY_GROUPS)))
+    return grouped.groupBy("_group").applyInPandasWithState(
+        _first_arrivals, raw.schema, "seen binary", "append", GroupStateTimeout.NoTimeout
     )
 
 
