@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from airpanel.operators.lookups import spread_lookup
 from airpanel.operators.ranks import ranked_stats
-from airpanel.session import ensure_checkpoint_dir
+from airpanel.session import stored
 
 SERIES = ["group_id", "timestamp", "time_idx", "day_of_week", "hour", "pm2_5"]
 
@@ -44,7 +44,7 @@ def sequence_input(corrected: DataFrame, target: str = "pm2_5_corrected", key: s
 
 def keep_long_series(df: DataFrame, encoder: int = 168, horizon: int = 24) -> DataFrame:
     """Rows of series with strictly more than ``encoder + horizon`` rows."""
-    long_ids = df.groupBy("group_id").count().where(F.col("count") > encoder + horizon).select("group_id")
+    long_ids = stored(df.groupBy("group_id").count().where(F.col("count") > encoder + horizon).select("group_id"), "long_series")
     return spread_lookup(df, long_ids, "group_id", by="timestamp", how="left_semi")
 
 
@@ -64,7 +64,7 @@ def fill_timesteps(df: DataFrame) -> DataFrame:
     by repeating the previous present row (``imputed`` = true)."""
     present = df.groupBy("group_id", "time_idx").agg(
         F.avg("pm2_5").alias("pm2_5"),
-        F.min_by(F.struct("day_of_week", "hour"), F.col("timestamp")).alias("cal"),
+        F.min_by(F.col("day_of_week") * 24 + F.col("hour"), F.col("timestamp")).alias("cal"),
     )
     w = Window.partitionBy("group_id").orderBy("time_idx")
     nxt = F.coalesce(F.lead("time_idx").over(w), F.col("time_idx") + 1)
@@ -75,7 +75,7 @@ def fill_timesteps(df: DataFrame) -> DataFrame:
     )
     return out.select(
         "group_id", F.col("t").alias("time_idx"),
-        F.col("cal.day_of_week").alias("day_of_week"), F.col("cal.hour").alias("hour"),
+        F.floor(F.col("cal") / 24).cast("int").alias("day_of_week"), (F.col("cal") % 24).cast("int").alias("hour"),
         "pm2_5", (F.col("t") > F.col("time_idx")).alias("imputed"),
     )
 
@@ -91,8 +91,7 @@ def normalize_by_series(filled: DataFrame, cutoff, eps: float = 1e-6) -> DataFra
     fit = train.groupBy("group_id").agg(
         F.avg("pm2_5").alias("_c"), (F.stddev_samp("pm2_5") + F.lit(eps)).alias("_s")
     )
-    ensure_checkpoint_dir(filled.sparkSession)
-    fit = fit.checkpoint()  # read for the medians and again for the scaling
+    fit = stored(fit, "series_scales")  # read for the medians and again for the scaling
     medians = {r["column"]: r["quantiles"] for r in ranked_stats(fit, ["_c", "_s"], [0.5]).collect()}
     mc, ms = (F.lit(medians[c][0] if medians[c] else None).cast("double") for c in ("_c", "_s"))
     out = spread_lookup(filled, fit, "group_id", by="time_idx")
@@ -108,7 +107,7 @@ def encode_covariates(filled: DataFrame, cutoff) -> DataFrame:
     train = filled.where(F.col("time_idx") <= cutoff)
     ids = train.select("group_id").distinct()
     # one row per series: numbering them in one partition is bounded by the series count
-    codes = ids.select("group_id", (F.row_number().over(Window.orderBy("group_id")) - 1).cast("int").alias("group_code"))
+    codes = stored(ids.select("group_id", (F.row_number().over(Window.orderBy("group_id")) - 1).cast("int").alias("group_code")), "series_codes")
     mom = train.agg(*[e for c in ("time_idx", "day_of_week", "hour")
                       for e in (F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}"))])
     out = filled.join(codes, "group_id", "left")
@@ -148,7 +147,7 @@ def last_window(filled: DataFrame, encoder: int = 168, horizon: int = 24, with_m
 
     ``with_mask`` adds ``encoder_mask``: 1.0 where an encoder step was gap-filled.
     """
-    last = filled.groupBy("group_id").agg(F.max("time_idx").alias("_m"))
+    last = stored(filled.groupBy("group_id").agg(F.max("time_idx").alias("_m")), "series_ends")
     tail = filled.join(last, "group_id").where(F.col("time_idx") > F.col("_m") - (encoder + horizon))
     agg = tail.groupBy("group_id").agg(
         F.array_sort(F.collect_list(F.struct("time_idx", "pm2_5", F.col("imputed").cast("double").alias("imp")))).alias("_pts"),

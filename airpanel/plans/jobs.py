@@ -60,9 +60,9 @@ def prepare_readings(spark: SparkSession, root: str, out: str | None = None) ->
     return sinks.read_table(spark, f"{out}/combined").select(*READING_COLUMNS)
 
 
-def calibrate_job(spark: SparkSession, readings: DataFrame, out: str) -> dict:
-    """Bias table report and corrected readings table."""
-    corrected, bias = calibrate(readings)
+def calibrate_job(spark: SparkSession, readings: DataFrame, out: str, fit_from: DataFrame | None = None) -> dict:
+    """Bias table report and corrected readings table; ``fit_from`` as in ``calibrate``."""
+    corrected, bias = calibrate(readings, fit_from=fit_from)
     return {
         "bias": sinks.write_report(bias, f"{out}/station_bias"),
         "corrected": sinks.write_table(corrected.withColumn("year", F.year("timestamp")), f"{out}/corrected",
@@ -73,7 +73,8 @@ def calibrate_job(spark: SparkSession, readings: DataFrame, out: str) -> dict:
 def calibrate_readings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Run the calibration job on the readings of ``root``; return the corrected table."""
     out = out or job_dir(spark, "calibrate_readings")
-    calibrate_job(spark, clean_readings(spark, root), out)
+    values = clean_readings(spark, root, columns=["timestamp", "stationid", "city", "pm2_5"])
+    calibrate_job(spark, clean_readings(spark, root), out, values)
     return sinks.read_table(spark, f"{out}/corrected").select(
         "timestamp", "source", "stationid", "city", "pm2_5", "date", "mean_bias_pm25", "pm2_5_corrected"
     )

@@ -40,7 +40,7 @@ def station_distance_graph(spark: SparkSession, root: str) -> DataFrame:
 
 def spatial_model_input(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Each station hour's corrected PM2.5 with that of its nearest neighbours, the weather and the split; written to ``out``."""
-    corrected, _ = calibrate(clean_readings(spark, root))
+    corrected, _ = calibrate(clean_readings(spark, root, columns=["timestamp", "source", "stationid", "city", "pm2_5"]))
     weather = standardize.hourly_weather(read_table(spark, root, "weather_hour"))
     hourly = standardize.enrich_weather(corrected.where("source = 'station_hour'"), weather)
     table = spatial.spatial_input(hourly, station_distance_graph(spark, root))

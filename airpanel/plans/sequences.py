@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airpanel.operators import sequences as sq
 from airpanel.operators.calibrate import calibrate
+from airpanel.session import stored
 from airpanel.sources.feeds import clean_readings
 
 ENCODER, HORIZON, PERIODS = 168, 24, 30
@@ -13,10 +15,11 @@ ENCODER, HORIZON, PERIODS = 168, 24, 30
 
 def sequence_input(spark: SparkSession, root: str) -> DataFrame:
     """Corrected PM2.5 per station with an hour index and calendar inputs."""
-    r = clean_readings(spark, root)
-    corrected, _ = calibrate(r)
-    # the corrected value is null exactly where the reading is, so the first time comes from the readings
-    return sq.sequence_input(corrected, first_from=r.where(r["pm2_5"].isNotNull()).select("timestamp"))
+    r = clean_readings(spark, root, columns=["timestamp", "stationid", "city", "pm2_5"])
+    # a reading without a value changes no median, no offset and no series
+    valued = stored(r.where(F.col("pm2_5").isNotNull()), "series_readings")
+    corrected, _ = calibrate(valued)
+    return sq.sequence_input(corrected, first_from=valued)
 
 
 def keep_long_series(spark: SparkSession, root: str) -> DataFrame:
@@ -42,13 +45,13 @@ def fill_timesteps(spark: SparkSession, root: str) -> DataFrame:
 def normalize_by_series(spark: SparkSession, root: str) -> DataFrame:
     """Per-series scaling fitted on training rows."""
     filled, cutoff = _filled(spark, root)
-    return sq.normalize_by_series(filled, cutoff)
+    return sq.normalize_by_series(stored(filled, "filled_series"), cutoff)
 
 
 def encode_covariates(spark: SparkSession, root: str) -> DataFrame:
     """Series codes and z-scored known inputs."""
     filled, cutoff = _filled(spark, root)
-    return sq.encode_covariates(filled, cutoff)
+    return sq.encode_covariates(stored(filled, "filled_series"), cutoff)
 
 
 def sliding_samples(spark: SparkSession, root: str) -> DataFrame:
@@ -60,4 +63,4 @@ def sliding_samples(spark: SparkSession, root: str) -> DataFrame:
 def last_window(spark: SparkSession, root: str) -> DataFrame:
     """One validation sample per series."""
     filled, _ = _filled(spark, root)
-    return sq.last_window(filled, ENCODER, HORIZON)
+    return sq.last_window(stored(filled, "filled_series"), ENCODER, HORIZON)

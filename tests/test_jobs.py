@@ -52,3 +52,21 @@ def test_calibrate_keeps_rows_and_writes_bias(spark, sf_dir):
     assert set(bias.columns) == {"stationid", "mean_bias_pm25"}
     full = sinks.read_table(spark, f"{out}/corrected")
     assert {"pm10", "aqi_bucket", "date", "mean_bias_pm25", "pm2_5_corrected"} <= set(full.columns)
+
+
+def test_readings_with_some_columns_keep_every_row(spark):
+    """Lines made up for the test: two are equal, others differ in columns that are not asked for."""
+    from collections import Counter
+
+    from airpanel.schema import MEASURES
+    from airpanel.sources.feeds import clean_feeds
+
+    def line(**values):
+        return ("s1", "c1", values.pop("time", "2020-01-01 00:00:00"), *[values.get(m) for m in MEASURES], None)
+
+    lines = [line(pm2_5=1.0), line(pm2_5=1.0), line(pm2_5=1.0, no=3.0), line(pm2_5=1.0, no2=3.0), line(pm2_5=1.0, time="2020-13-01 00:00:00"), line()]
+    schema = f"stationid string, city string, datetime string, {', '.join(f'{m} double' for m in MEASURES)}, aqi_bucket string"
+    feeds = {"station_hour": spark.createDataFrame(lines, schema)}
+    columns = ["timestamp", "stationid", "pm2_5"]
+    got = Counter(map(tuple, clean_feeds(feeds, columns).collect()))
+    assert got == Counter(map(tuple, clean_feeds(feeds).select(*columns).collect())) and sum(got.values()) == 4
