@@ -22,7 +22,7 @@ from airpanel.models import parallel as par
 from airpanel.operators import sequences as sq
 from airpanel.operators.metrics import pinball, regression_columns
 from airpanel.plans.sequences import ENCODER, HORIZON, PERIODS, sequence_input
-from airpanel.session import input_version, stable_dir
+from airpanel.session import input_version, stable_dir, stored
 from airpanel.sources import sinks
 
 QUANTILES = (0.02, 0.1, 0.25, 0.5, 0.75, 0.9, 0.98)
@@ -148,11 +148,11 @@ def forecast_job(spark: SparkSession, root: str, out: str, encoder: int = ENCODE
     kept = sq.keep_long_series(sequence_input(spark, root), encoder, horizon)
     if kept.select("group_id").distinct().count() == 0:
         raise ValueError("no series is long enough for the forecaster")
-    filled = sq.fill_timesteps(kept).persist()
+    filled = stored(sq.fill_timesteps(kept), "filled_series")
     cutoff = kept.agg(F.max("time_idx")).first()[0] - horizon * periods
     clock = filled.where(~F.col("imputed")).select(F.pmod(F.col("day_of_week") * 24 + F.col("hour") - F.col("time_idx"), F.lit(WEEK))).first()[0]
     windows = Windows(encoder, horizon, clock, cutoff)
-    scalers = sq.normalize_by_series(filled, F.lit(cutoff)).select("group_id", "centre", "scale").distinct()
+    scalers = stored(sq.normalize_by_series(filled, F.lit(cutoff)).select("group_id", "centre", "scale").distinct(), "series_scales")
 
     train = series_stretches(filled, F.lit(cutoff), scalers, encoder, horizon).repartition(
         train_partitions or max(spark.sparkContext.defaultParallelism, 1), "draw").sortWithinPartitions("draw").persist()
@@ -173,7 +173,6 @@ def forecast_job(spark: SparkSession, root: str, out: str, encoder: int = ENCODE
     runs["targets"] = sinks.write_table(targets.select("group_id", (F.col("pos") + 1).cast("int").alias("horizon"), "y"), f"{out}/targets")
     par.save_params(spark, params, spec, windows.names, f"{out}/model")
     runs["scalers"] = sinks.write_table(scalers, f"{out}/scalers")
-    filled.unpersist()
     pairs = _median_pairs(spark, out)
     runs["metrics"] = sinks.write_report(pairs.agg(*regression_columns("y", "value")), f"{out}/metrics")
     return runs
