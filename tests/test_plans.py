@@ -50,3 +50,12 @@ def test_readings_shuffle_is_shared_between_branches(spark, small_dir, query):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "isFinalPlan=true" in plan
     assert plan.count("ReusedExchange") >= 4
+
+
+@pytest.mark.parametrize("query", [
+    sequences.fill_timesteps, sequences.normalize_by_series, sequences.encode_covariates, sequences.last_window,
+    features.impute_features, features.rolling_24h,
+])
+def test_rows_are_not_moved_to_join_small_tables(spark, small_dir, query):
+    plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
