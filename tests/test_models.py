@@ -153,3 +153,9 @@ def test_learned_series_values_have_the_right_gradient():
         q = {**p, "series": p["series"].copy()}
         q["series"][at] += 1e-6
         assert abs((loss(q) - loss(p)) / 1e-6 - g[at]) < 1e-3
+
+
+def test_more_rows_are_trained_on_by_more_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert models._partitions(spark.range(1000), task_rows=10) == 100
+    assert models._partitions(spark.range(1000)) == cores
