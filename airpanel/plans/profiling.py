@@ -43,7 +43,7 @@ def timeline(spark: SparkSession, root: str) -> DataFrame:
 
 def station_counts(spark: SparkSession, root: str) -> DataFrame:
     """Readings per station, largest first."""
-    return profile.key_counts(clean_readings(spark, root), "stationid")
+    return profile.key_counts(clean_readings(spark, root, columns=["timestamp", "stationid"]), "stationid")
 
 
 def busiest_station_rows(spark: SparkSession, root: str) -> DataFrame:
