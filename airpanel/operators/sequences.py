@@ -16,6 +16,8 @@ from airpanel.operators.lookups import spread_lookup
 from airpanel.operators.ranks import ranked_stats
 from airpanel.session import stored
 
+#: Hours of a series that are put in order together.
+PART_HOURS = 2688
 SERIES = ["group_id", "timestamp", "time_idx", "day_of_week", "hour", "pm2_5"]
 
 
@@ -61,18 +63,21 @@ def holdout_cutoff(df: DataFrame, horizon: int = 24, periods: int = 30) -> DataF
 
 def fill_timesteps(df: DataFrame) -> DataFrame:
     """One row per (group_id, time_idx) from first to last: repeats averaged, gaps filled
-    by repeating the previous present row (``imputed`` = true)."""
-    present = df.groupBy("group_id", "time_idx").agg(
-        F.avg("pm2_5").alias("pm2_5"),
-        F.min_by(F.col("day_of_week") * 24 + F.col("hour"), F.col("timestamp")).alias("cal"),
-    )
-    w = Window.partitionBy("group_id").orderBy("time_idx")
-    nxt = F.coalesce(F.lead("time_idx").over(w), F.col("time_idx") + 1)
-    spans = present.withColumn("_next", nxt)
-    out = spans.select(
-        "group_id", F.explode(F.sequence(F.col("time_idx"), F.col("_next") - 1)).alias("t"),
-        "time_idx", "cal", "pm2_5",
-    )
+    by repeating the previous present row (``imputed`` = true).
+
+    The rows are moved once, to the task of their series and part of the period, where repeats are averaged and
+    gaps are found. Where the next part of a series begins comes from a table with one row per part.
+    """
+    part = ["group_id", "_part"]
+    rows = df.select("group_id", F.floor(F.col("time_idx") / PART_HOURS).alias("_part"), "time_idx", "timestamp",
+                     (F.col("day_of_week") * 24 + F.col("hour")).alias("cal"), "pm2_5")
+    starts = rows.groupBy(part).agg(F.min("time_idx").alias("_start"))
+    later = stored(starts.select(*part, F.lead("_start").over(Window.partitionBy("group_id").orderBy("_part")).alias("_later")), "series_parts")
+    present = rows.repartition(*part).groupBy(*part, "time_idx").agg(
+        F.avg("pm2_5").alias("pm2_5"), F.min_by("cal", "timestamp").alias("cal"))
+    spans = present.withColumn("_next", F.lead("time_idx").over(Window.partitionBy(part).orderBy("time_idx"))).join(later, part)
+    until = F.coalesce("_next", "_later", F.col("time_idx") + 1) - 1
+    out = spans.select("group_id", F.explode(F.sequence("time_idx", until)).alias("t"), "time_idx", "cal", "pm2_5")
     return out.select(
         "group_id", F.col("t").alias("time_idx"),
         F.floor(F.col("cal") / 24).cast("int").alias("day_of_week"), (F.col("cal") % 24).cast("int").alias("hour"),

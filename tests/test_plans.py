@@ -59,3 +59,17 @@ def test_readings_shuffle_is_shared_between_branches(spark, small_dir, query):
 def test_rows_are_not_moved_to_join_small_tables(spark, small_dir, query):
     plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_lines_are_not_held_where_they_are_read(spark, small_dir):
+    from airpanel.sources.feeds import clean_readings
+
+    for columns in (None, ["timestamp", "stationid", "pm2_5"]):
+        plan = clean_readings(spark, small_dir, columns=columns)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange ") == 4
+        assert all("HashAggregate" not in part.split("Scan parquet")[0] for part in plan.split("Exchange ")[1:])
+
+
+def test_series_rows_are_moved_once_to_be_filled(spark, small_dir):
+    plan = sequences.fill_timesteps(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
