@@ -159,3 +159,26 @@ def test_more_rows_are_trained_on_by_more_tasks(spark):
     cores = spark.sparkContext.defaultParallelism
     assert models._partitions(spark.range(1000), task_rows=10) == 100
     assert models._partitions(spark.range(1000)) == cores
+
+
+def test_network_steps_keep_single_precision():
+    import numpy as np
+
+    from airpanel.models import network as nn
+
+    rng = np.random.default_rng(1)
+    p = {k: v.astype(np.float32) for k, v in nn.init(4, 6, 1, 2).items()}
+    x, y = rng.normal(size=(9, 4)).astype(np.float32), rng.normal(size=(9, 1)).astype(np.float32)
+    out, cache = nn.forward(p, x, 0.5, rng)
+    grads = nn.backward(p, cache, nn.l1_grad(out, y))
+    assert {a.dtype for a in (out, *grads.values())} == {np.dtype(np.float32)}
+
+
+def test_gaps_over_parts_of_a_series_are_filled(spark):
+    from airpanel.operators import sequences as sq
+
+    far = 2 * sq.PART_HOURS + 5
+    rows = spark.createDataFrame([("a", t, t, 0, t % 24, v) for t, v in [(1, 1.0), (3, 2.0), (3, 4.0), (far, 5.0)]],
+                                 "group_id string, time_idx long, timestamp long, day_of_week int, hour int, pm2_5 double")
+    filled = {r.time_idx: (r.pm2_5, r.imputed) for r in sq.fill_timesteps(rows).collect()}
+    assert filled == {1: (1.0, False), 2: (1.0, True), 3: (3.0, False), **{t: (3.0, True) for t in range(4, far)}, far: (5.0, False)}
