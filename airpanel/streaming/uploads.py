@@ -23,8 +23,9 @@ from airpanel.sources.uploads import coerce_uploads
 LIVE_COLUMNS = ["entry_id", "device_id", "stationid", "measured_at", "uploaded_at", "pm2_5", "pm2_5_corrected"]
 
 
-#: Entry ids are remembered in this many groups, so that a group's rows are handled together.
-ENTRY_GROUPS = 1 << 14
+#: Entry ids are remembered in this many groups. Each costs some milliseconds in every micro-batch that has rows for it,
+#: however few. A stream that resumes needs the number that it began with.
+ENTRY_GROUPS = 1 << 11
 
 
 def _first_arrivals(key, pdfs, state):

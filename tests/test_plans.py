@@ -73,3 +73,10 @@ def test_lines_are_not_held_where_they_are_read(spark, small_dir):
 def test_series_rows_are_moved_once_to_be_filled(spark, small_dir):
     plan = sequences.fill_timesteps(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_device_offsets_move_only_the_needed_columns(spark, small_dir):
+    from airpanel.plans import devices
+
+    plan = devices.colocated_device_bias(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert all("benzene" not in line for line in plan.splitlines() if "HashAggregate" in line)
