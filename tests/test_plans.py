@@ -80,3 +80,12 @@ def test_device_offsets_move_only_the_needed_columns(spark, small_dir):
 
     plan = devices.colocated_device_bias(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert all("benzene" not in line for line in plan.splitlines() if "HashAggregate" in line)
+
+
+def test_repeats_are_looked_for_by_as_many_tasks_as_set(spark, small_dir):
+    from airpanel.sources import feeds
+
+    raw = feeds.read_table(spark, small_dir, "station_hour")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for columns in (None, ["timestamp", "pm2_5"]):
+        assert feeds.type_feed(raw, feeds.FEED_BY_NAME["station_hour"], columns).rdd.getNumPartitions() == tasks
