@@ -182,3 +182,10 @@ def test_gaps_over_parts_of_a_series_are_filled(spark):
                                  "group_id string, time_idx long, timestamp long, day_of_week int, hour int, pm2_5 double")
     filled = {r.time_idx: (r.pm2_5, r.imputed) for r in sq.fill_timesteps(rows).collect()}
     assert filled == {1: (1.0, False), 2: (1.0, True), 3: (3.0, False), **{t: (3.0, True) for t in range(4, far)}, far: (5.0, False)}
+
+
+def test_trees_are_fitted_on_all_cores(spark, monkeypatch):
+    monkeypatch.setattr(models.GBTRegressor, "fit", lambda self, rows: rows)
+    train = spark.range(100).select(F.col("id").alias("fv"), F.col("id").alias("label")).coalesce(1)
+    fitted_on = models.fit_gbt(train, trees=1, rate=0.1, depth=2, seed=1)
+    assert fitted_on.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism and fitted_on.count() == 100
