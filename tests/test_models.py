@@ -189,3 +189,28 @@ def test_trees_are_fitted_on_all_cores(spark, monkeypatch):
     train = spark.range(100).select(F.col("id").alias("fv"), F.col("id").alias("label")).coalesce(1)
     fitted_on = models.fit_gbt(train, trees=1, rate=0.1, depth=2, seed=1)
     assert fitted_on.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism and fitted_on.count() == 100
+
+
+def test_training_rows_are_kept_in_blocks_of_one_split(spark, monkeypatch):
+    from airpanel.models import parallel as par
+
+    monkeypatch.setattr(par, "BLOCK_ROWS", 4)
+    rows = spark.range(25).coalesce(1).select(F.when(F.col("id") % 3 == 0, "test").otherwise("train").alias("split"),
+                                              F.array(F.col("id").cast("double"), F.lit(0.5)).alias("x"), (-F.col("id")).cast("double").alias("y"))
+    blocks = par.in_blocks(rows).toPandas()
+    assert blocks.groupby("split")["rows"].apply(list).to_dict() == {"test": [4, 4, 1], "train": [4, 4, 4, 4]}
+    found = sorted((x[0], x[1], y[0]) for xs, ys, _ in par.block_rows(blocks) for x, y in zip(xs, ys))
+    assert found == [(float(i), 0.5, float(-i)) for i in range(25)]
+
+
+def test_moments_of_unused_weights_do_not_become_subnormal():
+    import numpy as np
+
+    from airpanel.models import network as nn
+
+    p, state, opt = {"w": np.ones(3, np.float32)}, {}, nn.Adam(1e-3)
+    opt.step(p, {"w": np.ones(3, np.float32)}, state)
+    for _ in range(1000):
+        opt.step(p, {"w": np.zeros(3, np.float32)}, state)
+        assert (state["m_w"] == 0).all() or (state["m_w"] >= np.finfo(np.float32).tiny).all()
+    assert (state["m_w"] == 0).all()
