@@ -214,3 +214,11 @@ def test_moments_of_unused_weights_do_not_become_subnormal():
         opt.step(p, {"w": np.zeros(3, np.float32)}, state)
         assert (state["m_w"] == 0).all() or (state["m_w"] >= np.finfo(np.float32).tiny).all()
     assert (state["m_w"] == 0).all()
+
+
+def test_fitting_and_scoring_share_the_feature_rows(spark, small_dir, monkeypatch):
+    built, table = [], models.fe.boosting_table
+    monkeypatch.setattr(models.fe, "boosting_table", lambda *args: built.append(args) or table(*args))
+    monkeypatch.setitem(models.GBT_PARAMS, "trees", 2)
+    assert models.score_boosted_model(spark, small_dir, job_dir(spark, "test_shared_rows")).count() > 0
+    assert len(built) == 1
